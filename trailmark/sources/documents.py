@@ -14,6 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
+# The JSON reader's column for stored documents it cannot parse; never a document field.
+UNREADABLE_DOCUMENT = "__unreadable_document__"
+
+
 @dataclass(frozen=True)
 class DocumentStore:
     """A document collection: ``format`` plus ``options``; ``path`` for file-based formats."""
@@ -52,8 +56,14 @@ class DocumentStore:
             self._save(self._writer(df, "overwrite"), f"{self.path}/batch-{batch_id:012d}")
 
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
-        """The collection's documents, with a declared schema or one inferred from them."""
+        """The collection's documents, with a declared schema or one inferred from them.
+
+        Stored documents may themselves hold a ``_corrupt_record`` field (a payload kept as
+        text); for JSON the reader's own corrupt-record column is renamed so it cannot swallow it.
+        """
         r = spark.read.format(self.format).options(**self.options)
+        if self.format == "json":
+            r = r.option("columnNameOfCorruptRecord", UNREADABLE_DOCUMENT)
         if self.path is not None:
             r = r.option("recursiveFileLookup", "true")
         if schema is not None:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.time import LOG_TIME_PATTERN
@@ -88,25 +88,25 @@ def create_partitioned_table(spark: SparkSession, table: str, schema: str,
               f"PARTITIONED BY ({parts})")
 
 
-def _clustered(df: DataFrame, partition_cols: Sequence[str], spread_by: Sequence[str]) -> DataFrame:
-    """Range-partition on the partition columns, then ``spread_by``.
+def _clustered(df: DataFrame, partition_cols: Sequence[str], spread_by: Sequence[Column]) -> DataFrame:
+    """Hash-cluster rows on the partition columns plus ``spread_by`` before a partitioned write.
 
-    Each write task then holds a contiguous run of partition values, so a partition gets few
-    files; a partition value too large for one task (a hot user, a busy day) is split across
-    several tasks by the ``spread_by`` columns instead of landing in a single one.
+    Each (partition value, spread key) group is written by one task, so a partition gets one file
+    per spread key, and a partition value too large for one task (a hot user) is split across
+    tasks by the spread key (for example the click date) instead of landing in a single one.
     """
-    return df.repartitionByRange(*[F.col(c) for c in list(partition_cols) + list(spread_by)])
+    return df.repartition(*[F.col(c) for c in partition_cols], *spread_by)
 
 
 def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str],
-                       spread_by: Sequence[str] = ()) -> None:
+                       spread_by: Sequence[Column] = ()) -> None:
     """Append rows to a partitioned catalog table (by column name)."""
     (_clustered(df, partition_cols, spread_by).write.mode("append")
      .partitionBy(*partition_cols).saveAsTable(table))
 
 
 def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (),
-                    spread_by: Sequence[str] = ()) -> None:
+                    spread_by: Sequence[Column] = ()) -> None:
     """Replace a catalog table's contents (creating it if needed)."""
     if partition_cols:
         (_clustered(df, partition_cols, spread_by).write.mode("overwrite")
@@ -118,6 +118,12 @@ def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (
 def save_bucketed(df: DataFrame, table: str, partition_col: str, bucket_col: str,
                   sort_cols: Sequence[str], buckets: int) -> None:
     """Store rows partitioned by ``partition_col`` and bucketed and sorted by ``bucket_col``,
-    so per-bucket-key reports read co-located rows and need no shuffle."""
-    (df.write.mode("overwrite").partitionBy(partition_col).bucketBy(buckets, bucket_col)
+    so per-bucket-key reports read co-located rows and need no shuffle.
+
+    Rows are clustered on (partition, bucket) first, with the bucket computed as the table's
+    bucketing does, so each (partition, bucket) pair is written by one task as one file.
+    """
+    bucket = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
+    clustered = _clustered(df, [partition_col], [bucket])
+    (clustered.write.mode("overwrite").partitionBy(partition_col).bucketBy(buckets, bucket_col)
      .sortBy(*sort_cols).saveAsTable(table))
