@@ -256,7 +256,7 @@ def sessions_partitioned_append(spark: SparkSession, data_dir: str) -> DataFrame
     first_half = F.xxhash64("user_id") >= 0
     for half in (feed.where(first_half), feed.where(~first_half)):
         s = sessions_of(half).select(*SESSION_COLUMNS)
-        tables.append_partitioned(s, table, ["user_id"], spread_by=[utc_date("click_ts")])
+        tables.append_partitioned(s, table, ["user_id"])
     return spark.table(table).select(*SESSION_COLUMNS)
 
 
@@ -301,7 +301,7 @@ def user_session_lookup(spark: SparkSession, data_dir: str, user: str = CRAWLER_
     only that user's partition is scanned."""
     table = fresh_table("user_sessions")
     s = sessions_of(clicks(spark, data_dir)).select(*SESSION_COLUMNS)
-    tables.overwrite_table(s, table, ["user_id"], spread_by=[utc_date("click_ts")])
+    tables.overwrite_table(s, table, ["user_id"])
     return spark.table(table).where(F.col("user_id") == F.lit(user)).select(*SESSION_COLUMNS)
 
 
@@ -323,8 +323,7 @@ def date_range_time_per_user(spark: SparkSession, data_dir: str, from_date: str
     table = fresh_table("dated_sessions")
     s = sessions_of(clicks(spark, data_dir)).select(
         *SESSION_COLUMNS, utc_date("click_ts").alias("activity_date"))
-    tables.overwrite_table(s, table, ["activity_date"],
-                          spread_by=[F.pmod(F.hash("user_id"), F.lit(SESSION_BUCKETS))])
+    tables.overwrite_table(s, table, ["activity_date"])
     stored = spark.table(table).where(
         F.col("activity_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
     return (stored.groupBy("user_id", "activity_date")

@@ -88,28 +88,27 @@ def create_partitioned_table(spark: SparkSession, table: str, schema: str,
               f"PARTITIONED BY ({parts})")
 
 
-def _clustered(df: DataFrame, partition_cols: Sequence[str], spread_by: Sequence[Column]) -> DataFrame:
-    """Hash-cluster rows on the partition columns plus ``spread_by`` before a partitioned write.
+def _clustered(df: DataFrame, partition_cols: Sequence[str],
+               extra: Sequence[Column] = ()) -> DataFrame:
+    """Cluster rows by the partition columns (plus ``extra`` keys) before a partitioned write.
 
-    Each (partition value, spread key) group is written by one task, so a partition gets one file
-    per spread key, and a partition value too large for one task (a hot user) is split across
-    tasks by the spread key (for example the click date) instead of landing in a single one.
+    The ``rebalance`` hint lets adaptive execution size the write tasks at run time: small
+    partition values are packed together (few files), and a value too large for one task, such
+    as a hot user, is split across several tasks instead of landing in a single one.
     """
-    return df.repartition(*[F.col(c) for c in partition_cols], *spread_by)
+    return df.hint("rebalance", *[F.col(c) for c in partition_cols], *extra)
 
 
-def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str],
-                       spread_by: Sequence[Column] = ()) -> None:
+def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
     """Append rows to a partitioned catalog table (by column name)."""
-    (_clustered(df, partition_cols, spread_by).write.mode("append")
+    (_clustered(df, partition_cols).write.mode("append")
      .partitionBy(*partition_cols).saveAsTable(table))
 
 
-def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (),
-                    spread_by: Sequence[Column] = ()) -> None:
+def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = ()) -> None:
     """Replace a catalog table's contents (creating it if needed)."""
     if partition_cols:
-        (_clustered(df, partition_cols, spread_by).write.mode("overwrite")
+        (_clustered(df, partition_cols).write.mode("overwrite")
          .partitionBy(*partition_cols).saveAsTable(table))
     else:
         df.write.mode("overwrite").saveAsTable(table)
@@ -121,7 +120,7 @@ def save_bucketed(df: DataFrame, table: str, partition_col: str, bucket_col: str
     so per-bucket-key reports read co-located rows and need no shuffle.
 
     Rows are clustered on (partition, bucket) first, with the bucket computed as the table's
-    bucketing does, so each (partition, bucket) pair is written by one task as one file.
+    bucketing does, so each (partition, bucket) pair is written by few tasks as few files.
     """
     bucket = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
     clustered = _clustered(df, [partition_col], [bucket])
