@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.functions.time import LOG_TIME_PATTERN
@@ -89,14 +89,14 @@ def create_partitioned_table(spark: SparkSession, table: str, schema: str,
 
 
 def _clustered(df: DataFrame, partition_cols: Sequence[str],
-               extra: Sequence[Column] = ()) -> DataFrame:
+               extra: Sequence[str] = ()) -> DataFrame:
     """Cluster rows by the partition columns (plus ``extra`` keys) before a partitioned write.
 
     The ``rebalance`` hint lets adaptive execution size the write tasks at run time: small
     partition values are packed together (few files), and a value too large for one task, such
     as a hot user, is split across several tasks instead of landing in a single one.
     """
-    return df.hint("rebalance", *[F.col(c) for c in partition_cols], *extra)
+    return df.hint("rebalance", *[F.col(c) for c in list(partition_cols) + list(extra)])
 
 
 def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
@@ -123,6 +123,7 @@ def save_bucketed(df: DataFrame, table: str, partition_col: str, bucket_col: str
     bucketing does, so each (partition, bucket) pair is written by few tasks as few files.
     """
     bucket = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-    clustered = _clustered(df, [partition_col], [bucket])
+    clustered = _clustered(df.withColumn("_bucket", bucket), [partition_col], ["_bucket"]) \
+        .drop("_bucket")
     (clustered.write.mode("overwrite").partitionBy(partition_col).bucketBy(buckets, bucket_col)
      .sortBy(*sort_cols).saveAsTable(table))
