@@ -144,3 +144,21 @@ def test_plan_shuffles_clicks_once(spark):
     assert plan.count("MapInArrow") == 2
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(click_ts)]" in out._jdf.queryExecution() \
         .explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+
+
+def test_tiny_arrow_batches_carry_state(spark):
+    """Chunk summaries split across many Arrow batches must carry the chain state."""
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/click_history.parquet")
+    rows = df.select("click_id", "user_id", F.unix_micros("click_ts").alias("us")).collect()
+    rule = SessionRule.minutes(720, 1440)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        out = sessionize(df, "user_id", "click_ts", ["click_id"], rule, active_col="active",
+                         chunk_seconds=3_600)
+        got = collections.Counter((r.click_id, r.session_id, r.active) for r in
+                                  out.select("click_id", "session_id", "active").collect())
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    model = sessionize_model([(r.user_id, r.us, r.click_id, i) for i, r in enumerate(rows)],
+                             rule.gap, rule.cap, rule.unit_seconds)
+    assert got == collections.Counter((rows[i].click_id, v[0], v[1]) for i, v in model.items())

@@ -40,10 +40,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from trailmark.functions.time import as_instant, epoch_seconds
+from trailmark.functions.time import epoch_seconds
 
 DAY_SECONDS = 86_400
 
@@ -161,7 +161,13 @@ def summarize_chunks(secs: pa.Array, rule: SessionRule) -> dict[str, pa.Array]:
 # ---------------------------------------------------------------------------------------------
 
 class ChunkChain:
-    """Carries the session state from chunk to chunk; rows arrive sorted by (user, chunk)."""
+    """Carries the session state from chunk to chunk; rows arrive sorted by (user, chunk).
+
+    Vectorized over a batch of chunk summaries. A chunk whose first click follows an inactivity
+    break (or is the user's first) starts from a known state; the others depend on the chunk
+    before them and are resolved in rounds, each round settling every chunk whose predecessor is
+    settled. Python only walks the head of a chunk where the cap can actually cut it.
+    """
 
     def __init__(self, rule: SessionRule):
         self.rule = rule
@@ -171,71 +177,110 @@ class ChunkChain:
         self.last_sec = 0
         self.index = 0
 
+    def _walk_head(self, state: int, pts: np.ndarray, secs: np.ndarray) -> tuple[int, list[int]]:
+        """Cuts made by the cap in a head entered with total ``state``; returns the prefix at the
+        last cut (relative to the state) and the cut seconds."""
+        base = -state
+        cuts: list[int] = []
+        while True:
+            j = int(np.searchsorted(pts, base + self.rule.cap, side="right"))
+            if j >= len(pts):
+                return base, cuts
+            cuts.append(int(secs[j]))
+            base = int(pts[j])
+
     def run(self, batch: pa.RecordBatch, user_col: str) -> dict[str, pa.Array]:
         rule = self.rule
-        users = batch.column(user_col).to_pylist()
+        m = batch.num_rows
+        users = np.asarray(batch.column(user_col).to_pylist(), dtype=object)
         first_sec = batch.column("first_sec").to_numpy()
         last_sec = batch.column("last_sec").to_numpy()
-        head_span = batch.column("head_span").to_numpy()
+        span = batch.column("head_span").to_numpy()
         has_tail = batch.column("has_tail").to_numpy(zero_copy_only=False)
         tail_exit = batch.column("tail_exit").to_numpy()
         tail_opens = batch.column("tail_opens").to_numpy()
         hp_vals, hp_offs = _list_parts(batch.column("head_p"))
         hs_vals, _ = _list_parts(batch.column("head_sec"))
         tr_vals, tr_offs = _list_parts(batch.column("tail_resets"))
-
-        m = len(users)
+        if m == 0:
+            empty = np.zeros(0, np.int64)
+            return dict(_open0=pa.array(np.zeros(0, bool)), _idx0=pa.array(empty),
+                        _gap0=pa.array(empty), _cuts=_list_array(empty, empty))
+
+        new_user = np.ones(m, bool)
+        new_user[1:] = users[1:] != users[:-1]
+        continues = self.started and users[0] == self.user
+        new_user[0] = not continues
+        prev_last = np.empty(m, np.int64)
+        prev_last[1:] = last_sec[:-1]
+        prev_last[0] = self.last_sec if continues else 0
+        gap0 = (first_sec - prev_last) // rule.unit_seconds
+        independent = new_user | (gap0 > rule.gap)
+
+        state = np.zeros(m, np.int64)
         open0 = np.zeros(m, bool)
-        idx0 = np.zeros(m, np.int64)
-        gap0 = np.zeros(m, np.int64)
-        gap0_valid = np.zeros(m, bool)
-        out_vals: list[np.ndarray] = []
-        out_counts = np.zeros(m, np.int64)
-        for i in range(m):
-            u = users[i]
-            if not self.started or u != self.user:
-                opens, state = True, 0
-                self.index = 0
-            else:
-                g0 = (int(first_sec[i]) - self.last_sec) // rule.unit_seconds
-                gap0[i], gap0_valid[i] = g0, True
-                t = self.exit_total + g0
-                opens, state = (True, 0) if (g0 > rule.gap or t > rule.cap) else (False, t)
-            self.started, self.user = True, u
-            first_index = self.index + (1 if opens else 0)
-            open0[i], idx0[i] = opens, first_index
-
-            span = int(head_span[i])
-            base = -state
-            cuts: list[int] = []
-            if state + span > rule.cap:
+        head_cuts = np.zeros(m, np.int64)
+        exit_total = np.zeros(m, np.int64)
+        settled = np.zeros(m, bool)
+        cut_chunks: list[np.ndarray] = []
+        cut_secs: list[np.ndarray] = []
+
+        def settle(idx: np.ndarray, s: np.ndarray) -> None:
+            state[idx] = s
+            head_exit = s + span[idx]
+            walk = head_exit > rule.cap
+            for k in np.nonzero(walk)[0]:
+                i = idx[k]
                 pts = hp_vals[hp_offs[i]:hp_offs[i + 1]]
-                secs = hs_vals[hp_offs[i]:hp_offs[i + 1]]
-                while True:
-                    j = int(np.searchsorted(pts, base + rule.cap, side="right"))
-                    if j >= len(pts):
-                        break
-                    cuts.append(int(secs[j]))
-                    base = int(pts[j])
-            if has_tail[i]:
-                self.exit_total = int(tail_exit[i])
-                n_open = len(cuts) + int(tail_opens[i])
-            else:
-                self.exit_total = span - base
-                n_open = len(cuts)
-            self.index = first_index + n_open
-            self.last_sec = int(last_sec[i])
-            tail = tr_vals[tr_offs[i]:tr_offs[i + 1]]
-            if cuts or len(tail):
-                merged = np.concatenate([np.asarray(cuts, np.int64), tail])
-                out_vals.append(merged)
-                out_counts[i] = len(merged)
-        flat = np.concatenate(out_vals) if out_vals else np.zeros(0, np.int64)
+                base, cuts = self._walk_head(int(s[k]), pts, hs_vals[hp_offs[i]:hp_offs[i + 1]])
+                head_exit[k] = span[i] - base
+                head_cuts[i] = len(cuts)
+                if cuts:
+                    cut_chunks.append(np.full(len(cuts), i, np.int64))
+                    cut_secs.append(np.asarray(cuts, np.int64))
+            exit_total[idx] = np.where(has_tail[idx], tail_exit[idx], head_exit)
+            settled[idx] = True
+
+        ind = np.nonzero(independent)[0]
+        open0[ind] = True
+        settle(ind, np.zeros(len(ind), np.int64))
+        pending = np.nonzero(~independent)[0]
+        if len(pending) and pending[0] == 0:
+            t = self.exit_total + gap0[0]
+            open0[0] = t > rule.cap
+            settle(np.array([0]), np.array([0 if t > rule.cap else t], np.int64))
+            pending = pending[1:]
+        while len(pending):
+            ready = pending[settled[pending - 1]]
+            t = exit_total[ready - 1] + gap0[ready]
+            over = t > rule.cap
+            open0[ready[over]] = True
+            settle(ready, np.where(over, 0, t))
+            pending = pending[~settled[pending]]
+
+        opens = open0.astype(np.int64) + head_cuts + np.where(has_tail, tail_opens, 0)
+        run_start = np.maximum.accumulate(np.where(new_user, np.arange(m), 0))
+        cum = np.cumsum(opens)
+        before = cum - opens - (cum[run_start] - opens[run_start])
+        base = np.where(run_start == 0, self.index if continues else 0, 0)
+        idx0 = base + before + open0
+
+        self.started = True
+        self.user = users[-1]
+        self.exit_total = int(exit_total[-1])
+        self.last_sec = int(last_sec[-1])
+        self.index = int(idx0[-1] - open0[-1] + opens[-1])
+
+        tail_chunks = np.repeat(np.arange(m), np.diff(tr_offs))
+        all_chunks = np.concatenate(cut_chunks + [tail_chunks])
+        all_secs = np.concatenate(cut_secs + [tr_vals])
+        order = np.argsort(all_chunks, kind="stable")
+        counts = np.bincount(all_chunks, minlength=m)
         return dict(
             _open0=pa.array(open0),
-            _idx0=pa.array(idx0),
-            _gap0=pa.array(gap0, mask=~gap0_valid),
-            _cuts=_list_array(flat, out_counts),
+            _idx0=pa.array(idx0.astype(np.int64)),
+            _gap0=pa.array(gap0, mask=new_user),
+            _cuts=_list_array(all_secs[order], counts),
         )
 
 
@@ -326,9 +371,4 @@ def sessionize(
     return out.select(*keep)
 
 
-def click_seconds(ts: str, dtype=None) -> Column:
-    """Whole epoch seconds of a click time (re-exported for callers building their own windows)."""
-    return epoch_seconds(ts, dtype)
-
-
-__all__ = ["SessionRule", "sessionize", "summarize_chunks", "ChunkChain", "as_instant"]
+__all__ = ["SessionRule", "sessionize", "summarize_chunks", "ChunkChain"]
