@@ -100,3 +100,28 @@ def clicks_per_user(clicks: DataFrame, user: str = "user_id") -> DataFrame:
 def distinct_users(clicks: DataFrame, user: str = "user_id") -> DataFrame:
     """The distinct non-null users."""
     return clicks.select(user).where(F.col(user).isNotNull()).distinct()
+
+
+def band(value, edges: list[int]):
+    """The largest edge not above ``value`` (edges ascending); null below the first edge."""
+    expr = F.lit(None).cast("long")
+    for e in edges:
+        expr = F.when(value >= e, F.lit(e).cast("long")).otherwise(expr)
+    return expr
+
+
+def bounce_rate_per_day(summary: DataFrame) -> DataFrame:
+    """Per UTC date of session start: sessions, single-click sessions and their share."""
+    return (summary.groupBy(utc_date("session_start").alias("session_date"))
+            .agg(F.count(F.lit(1)).alias("sessions"),
+                 F.sum((F.col("clicks") == 1).cast("long")).alias("bounces"))
+            .withColumn("bounce_rate", F.col("bounces") / F.col("sessions")))
+
+
+def session_length_distribution(summary: DataFrame, click_edges: list[int],
+                                minute_edges: list[int],
+                                active_col: str = "active_minutes") -> DataFrame:
+    """Sessions counted by band of clicks and band of active time."""
+    return (summary.groupBy(band(F.col("clicks"), click_edges).alias("click_band"),
+                            band(F.col(active_col), minute_edges).alias("minutes_band"))
+            .agg(F.count(F.lit(1)).alias("sessions")))

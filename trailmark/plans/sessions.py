@@ -328,3 +328,52 @@ def date_range_time_per_user(spark: SparkSession, data_dir: str, from_date: str
         F.col("activity_date").between(F.lit(from_date).cast("date"), F.lit(to_date).cast("date")))
     return (stored.groupBy("user_id", "activity_date")
             .agg(F.sum("active_minutes").cast("long").alias("active_minutes")))
+
+
+# --- further session reports ----------------------------------------------------------------
+
+BOUNCE_RATE_PER_DAY_SQL = SESSIONS_CTE_SQL.format(gap=30, cap=120, unit=60).rstrip() + """,
+s AS (
+  SELECT session_id, min(click_ts) AS session_start, count(*) AS clicks
+  FROM sessions GROUP BY session_id)
+SELECT CAST(timezone('UTC', session_start) AS DATE) AS session_date,
+       count(*)::BIGINT AS sessions, sum(CASE WHEN clicks = 1 THEN 1 ELSE 0 END)::BIGINT AS bounces,
+       sum(CASE WHEN clicks = 1 THEN 1 ELSE 0 END) / count(*) AS bounce_rate
+FROM s GROUP BY 1"""
+
+
+def bounce_rate_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC date of session start: 30/120 sessions, single-click sessions (bounces) and the
+    bounce rate."""
+    summary = reports.session_summary(sessions_of(clicks(spark, data_dir)))
+    return reports.bounce_rate_per_day(summary).select(
+        "session_date", "sessions", "bounces", "bounce_rate")
+
+
+# Bands for the session-length report: clicks per session, and active minutes per session.
+CLICK_BANDS = [1, 2, 5, 10, 20, 50, 100]
+MINUTE_BANDS = [0, 1, 5, 15, 30, 60, 120]
+
+
+def _band_sql(col: str, edges: list[int]) -> str:
+    arms = " ".join(f"WHEN {col} >= {e} THEN {e}" for e in reversed(edges))
+    return f"CAST(CASE {arms} END AS BIGINT)"
+
+
+SESSION_LENGTH_DISTRIBUTION_SQL = SESSIONS_CTE_SQL.format(
+    gap=30, cap=120, unit=60).rstrip() + f""",
+s AS (
+  SELECT session_id, count(*) AS clicks, sum(active) AS active_minutes
+  FROM sessions GROUP BY session_id)
+SELECT {_band_sql('clicks', CLICK_BANDS)} AS click_band,
+       {_band_sql('active_minutes', MINUTE_BANDS)} AS minutes_band,
+       count(*)::BIGINT AS sessions
+FROM s GROUP BY 1, 2"""
+
+
+def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """30/120 sessions counted by band of clicks and band of active minutes, to tell bounces,
+    ordinary visits and crawler sessions apart."""
+    summary = reports.session_summary(sessions_of(clicks(spark, data_dir)))
+    return reports.session_length_distribution(summary, CLICK_BANDS, MINUTE_BANDS).select(
+        "click_band", "minutes_band", "sessions")
