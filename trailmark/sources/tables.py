@@ -94,9 +94,12 @@ def _clustered(df: DataFrame, partition_cols: Sequence[str],
 
     The ``rebalance`` hint lets adaptive execution size the write tasks at run time: small
     partition values are packed together (few files), and a value too large for one task, such
-    as a hot user, is split across several tasks instead of landing in a single one.
+    as a hot user, is split across several tasks instead of landing in a single one. The
+    session's shuffle partition count is passed as the target, so that many small partition
+    values (one folder per user) are still written by parallel tasks.
     """
-    return df.hint("rebalance", *[F.col(c) for c in list(partition_cols) + list(extra)])
+    target = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.hint("rebalance", target, *[F.col(c) for c in list(partition_cols) + list(extra)])
 
 
 def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
