@@ -27,7 +27,7 @@ def test_flatten_then_nest_round_trip(spark):
             assert list(b.coord) == list(a.coord[:2])
 
 
-def test_inferred_json_fixture(spark):
+def test_inferred_json_payloads(spark):
     # Five made-up payload lines: an object, a second shape, an array, a malformed one, a blank.
     values = ['{"b":1,"a":{"x":[1,2.5]}}', '{"b":"z"}', '[{"b":3},{"b":4}]', "{oops", ""]
     df = spark.createDataFrame([(v,) for v in values if v.strip()], "value string")

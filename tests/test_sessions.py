@@ -57,8 +57,8 @@ def test_boundary_cases(spark, chunk_seconds):
         assert actives(result) == act, name
 
 
-def test_reference_sample(spark):
-    # The ten clicks of the sample log (two users), with their expected sessions.
+def test_small_click_log(spark):
+    # A small click log of two users, made up for the test, with the expected sessions.
     rows = [("u1", "2018-01-01 11:00:00"), ("u1", "2018-01-01 12:10:00"),
             ("u1", "2018-01-01 13:00:00"), ("u1", "2018-01-01 13:50:00"),
             ("u1", "2018-01-01 14:40:00"), ("u1", "2018-01-01 15:30:00"),
@@ -142,6 +142,7 @@ def test_plan_shuffles_clicks_once(spark):
     out = sessionize(df, "user_id", "click_ts", ["click_id"])
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 2
+    assert "Join" not in plan
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(click_ts)]" in out._jdf.queryExecution() \
         .explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 

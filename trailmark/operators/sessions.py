@@ -22,12 +22,14 @@ therefore splits every user's history into chunks of ``chunk_seconds`` (one UTC
    the session total and index from chunk to chunk. This is the only sequential step, and it sees
    one row per user-day, not one per click. It emits, per chunk, whether its first click opens a
    session, that click's session index, its gap, and the seconds at which the cap cuts sessions.
-3. **Assignment.** The clicks are joined to their chunk's state and numbered with built-in window
-   functions partitioned by (user, chunk): ``lag`` gives each gap, a running sum of session
-   openings gives the index.
+3. **Assignment.** Each chunk's state is added to the chunk as one extra row that sorts before
+   its clicks, and the clicks are numbered with built-in window functions partitioned by
+   (user, chunk): ``first`` hands every click its chunk's state, ``lag`` gives each gap, and a
+   running sum of session openings gives the index.
 
-The click rows are shuffled once (by user and chunk, for the join and window of step 3); steps 1
-and 2 shuffle only narrow pre-aggregated data. No step holds more than one user-day of clicks.
+The click rows are shuffled once and sorted once (by user and chunk, then time, for step 3);
+steps 1 and 2 shuffle only narrow pre-aggregated data. No step holds more than one user-day of
+clicks.
 
 Clicks with equal time keep the order of the tie-break columns; rows equal in time and tie-break
 must be copies of each other for the result to be deterministic.
@@ -345,25 +347,34 @@ def sessionize(
 
     states = _chain(_summaries(clicks.select(user, "_chunk", "_sec"), user, rule), user, rule)
 
+    # Each chunk's state travels as one extra row of the chunk, ordered before its clicks, so
+    # the clicks need one exchange and one sort (a join would sort them twice).
+    marker = (states.select(user, "_chunk", "_open0", "_idx0", "_gap0", "_cuts")
+              .withColumn("_state_row", F.lit(True)))
+    rows = clicks.withColumn("_state_row", F.lit(False)).unionByName(marker,
+                                                                    allowMissingColumns=True)
     w = Window.partitionBy(user, "_chunk").orderBy(
-        F.col(ts).asc(), *[F.col(c).asc() for c in order_by])
-    prev = F.lag("_sec").over(w)
-    joined = clicks.join(states, [user, "_chunk"], "inner").withColumn("_prev", prev)
+        F.col("_state_row").desc(), F.col(ts).asc(), *[F.col(c).asc() for c in order_by])
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    staged = rows.select(
+        "*", F.lag("_sec").over(w).alias("_prev"),
+        *[F.first(c).over(upto).alias(f"_s{c}") for c in ("_open0", "_idx0", "_gap0", "_cuts")])
     first = F.col("_prev").isNull()
     gap = F.floor((F.col("_sec") - F.col("_prev")) / F.lit(rule.unit_seconds)).cast("long")
-    opens = (F.when(first, F.col("_open0"))
-             .otherwise((gap > rule.gap) | ((gap > 0) & F.array_contains("_cuts", F.col("_sec")))))
-    running = F.sum(F.col("_opens").cast("long")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    out = (joined
+    opens = (F.when(F.col("_state_row"), F.lit(False))
+             .when(first, F.col("_s_open0"))
+             .otherwise((gap > rule.gap) | ((gap > 0) & F.array_contains("_s_cuts", F.col("_sec")))))
+    running = F.sum(F.col("_opens").cast("long")).over(upto)
+    out = (staged
            .withColumn("_gap", gap)
            .withColumn("_opens", opens)
-           .withColumn("_index", F.col("_idx0") - F.col("_open0").cast("long") + running))
+           .withColumn("_index", F.col("_s_idx0") - F.col("_s_open0").cast("long") + running)
+           .where(~F.col("_state_row")))
     out = out.withColumn(session_col, F.concat_ws("-", F.col(user).cast("string"),
                                                   F.col("_index").cast("string")))
     if active_col:
         out = out.withColumn(active_col, F.when(F.col("_opens"), F.lit(0).cast("long"))
-                             .when(first, F.col("_gap0")).otherwise(F.col("_gap")))
+                             .when(first, F.col("_s_gap0")).otherwise(F.col("_gap")))
     if start_col:
         out = out.withColumn(start_col, F.col("_opens"))
     keep = [c for c in df.columns] + [session_col] + ([active_col] if active_col else []) \
