@@ -12,9 +12,9 @@ so neither ``session_window`` nor a fixed window frame can express it. Sending e
 history to one task would not scale either: one crawler can own a third of all clicks. The plan
 therefore splits every user's history into chunks of ``chunk_seconds`` (one UTC day by default):
 
-1. **Summaries.** The click seconds of each (user, chunk) are pre-aggregated into one sorted array
-   (a partial aggregate, so a hot chunk is combined map-side) and summarized by a vectorized
-   ``mapInArrow`` step. A summary records everything the chunk's outcome depends on: its first and
+1. **Summaries.** The click seconds alone (a narrow projection) are hash-partitioned by
+   (user, chunk), sorted, and summarized by a vectorized ``mapInArrow`` step that streams the
+   sorted rows. A summary records everything the chunk's outcome depends on: its first and
    last second, the gaps inside its *head* (the clicks before its first inactivity break, where
    the outcome still depends on the state entering the chunk), and the fixed outcome of its
    *tail* (everything from the first break on, which restarts the state).
@@ -27,8 +27,8 @@ therefore splits every user's history into chunks of ``chunk_seconds`` (one UTC
    (user, chunk): ``first`` hands every click its chunk's state, ``lag`` gives each gap, and a
    running sum of session openings gives the index.
 
-The click rows are shuffled once and sorted once (by user and chunk, then time, for step 3);
-steps 1 and 2 shuffle only narrow pre-aggregated data. No step holds more than one user-day of
+The full click rows are shuffled once and sorted once (by user and chunk, then time, for step
+3); step 1 shuffles three narrow columns and step 2 one row per chunk. No step holds more than one user-day of
 clicks.
 
 Clicks with equal time keep the order of the tie-break columns; rows equal in time and tie-break
@@ -42,6 +42,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -84,9 +85,9 @@ def _list_array(values: np.ndarray, counts: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, pa.int64()))
 
 
-def summarize_chunks(secs: pa.Array, rule: SessionRule) -> dict[str, pa.Array]:
-    """Summaries of chunks given as a list array of each chunk's sorted click seconds."""
-    vals, offs = _list_parts(secs)
+def summarize_chunks(vals: np.ndarray, offs: np.ndarray, rule: SessionRule) -> dict[str, pa.Array]:
+    """Summaries of chunks: ``vals`` holds every chunk's click seconds, sorted within each
+    chunk, and chunk ``i`` spans ``vals[offs[i]:offs[i + 1]]``."""
     starts, ends = offs[:-1], offs[1:]
     m, n = len(starts), len(vals)
     if m == 0:
@@ -296,15 +297,60 @@ def _summaries(keys: DataFrame, user: str, rule: SessionRule) -> DataFrame:
               "head_span bigint, has_tail boolean, tail_exit bigint, tail_opens bigint, "
               "head_p array<bigint>, head_sec array<bigint>, tail_resets array<bigint>")
 
+    def emit(users: pa.Array, chunks: np.ndarray, secs: np.ndarray,
+             starts: np.ndarray) -> pa.RecordBatch:
+        offs = np.append(starts, len(secs)).astype(np.int64)
+        starts = np.asarray(starts, np.int64)
+        cols = summarize_chunks(secs, offs, rule)
+        return pa.RecordBatch.from_arrays(
+            [users.take(pa.array(starts)), pa.array(chunks[starts])] + list(cols.values()),
+            names=[user, "_chunk"] + list(cols.keys()))
+
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for b in batches:
-            cols = summarize_chunks(b.column("_secs"), rule)
-            yield pa.RecordBatch.from_arrays(
-                [b.column(user), b.column("_chunk")] + list(cols.values()),
-                names=[user, "_chunk"] + list(cols.keys()))
+        # Rows arrive sorted by (user, chunk, second). A chunk may span many batches: its
+        # pieces are held until the next chunk starts and joined once, so a crawler's long
+        # chunk costs linear time.
+        pieces: list[tuple[pa.Array, np.ndarray, np.ndarray]] = []
+        key = None
+
+        def flush() -> pa.RecordBatch:
+            users = pa.concat_arrays([p[0] for p in pieces])
+            secs = np.concatenate([p[2] for p in pieces])
+            chunks = np.concatenate([p[1] for p in pieces])
+            return emit(users, chunks, secs, np.array([0]))
 
-    per_chunk = keys.groupBy(user, "_chunk").agg(F.array_sort(F.collect_list("_sec")).alias("_secs"))
-    return per_chunk.mapInArrow(summarize, schema)
+        for b in batches:
+            n = b.num_rows
+            if n == 0:
+                continue
+            users = b.column(user)
+            chunks = b.column("_chunk").to_numpy()
+            secs = b.column("_sec").to_numpy()
+            new = np.zeros(n, bool)
+            if n > 1:
+                new[1:] = (np.asarray(pc.not_equal(users.slice(1), users.slice(0, n - 1)))
+                           | (chunks[1:] != chunks[:-1]))
+            new[0] = key is None or key != (users[0].as_py(), int(chunks[0]))
+            starts = np.nonzero(new)[0]
+            if len(starts) == 0:
+                pieces.append((users, chunks, secs))
+                continue
+            head = starts[0]
+            if pieces:
+                if head:
+                    pieces.append((users.slice(0, head), chunks[:head], secs[:head]))
+                yield flush()
+            last = starts[-1]
+            if last > head:
+                yield emit(users.slice(head, last - head), chunks[head:last], secs[head:last],
+                           starts[:-1] - head)
+            pieces = [(users.slice(last), chunks[last:], secs[last:])]
+            key = (users[last].as_py(), int(chunks[last]))
+        if pieces:
+            yield flush()
+
+    ordered = keys.repartition(user, "_chunk").sortWithinPartitions(user, "_chunk", "_sec")
+    return ordered.mapInArrow(summarize, schema)
 
 
 def _chain(summaries: DataFrame, user: str, rule: SessionRule) -> DataFrame:
