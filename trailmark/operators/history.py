@@ -35,6 +35,20 @@ def _chunk_prefix(chunked: DataFrame, user: str, ts: str) -> DataFrame:
         F.lag("_last_ts").over(w).alias("_prev_chunk_ts"))
 
 
+def _with_leading_state(chunked: DataFrame, state: DataFrame, user: str, ts: str,
+                        order_by: Sequence[str]) -> tuple[DataFrame, Window]:
+    """Add each chunk's state as one extra row that sorts before the chunk's clicks.
+
+    A window partitioned by (user, chunk) then reads the state with ``first`` over a running
+    frame, so the clicks are exchanged and sorted once; a join would sort them twice.
+    """
+    rows = chunked.withColumn("_state_row", F.lit(False)).unionByName(
+        state.withColumn("_state_row", F.lit(True)), allowMissingColumns=True)
+    w = Window.partitionBy(user, "_chunk").orderBy(
+        F.col("_state_row").desc(), F.col(ts), *[F.col(c) for c in order_by])
+    return rows, w
+
+
 def with_previous_click(df: DataFrame, user: str, ts: str, order_by: Sequence[str] = (),
                         prev_col: str = "prev_click_ts",
                         chunk_seconds: int = DAY_SECONDS) -> DataFrame:
@@ -42,9 +56,10 @@ def with_previous_click(df: DataFrame, user: str, ts: str, order_by: Sequence[st
     user or time are dropped."""
     chunked = _chunked(df, user, ts, chunk_seconds)
     prefix = _chunk_prefix(chunked, user, ts).select(user, "_chunk", "_prev_chunk_ts")
-    w = Window.partitionBy(user, "_chunk").orderBy(F.col(ts), *[F.col(c) for c in order_by])
-    out = (chunked.join(prefix, [user, "_chunk"], "inner")
-           .withColumn(prev_col, F.coalesce(F.lag(ts).over(w), F.col("_prev_chunk_ts"))))
+    rows, w = _with_leading_state(chunked, prefix, user, ts, order_by)
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = rows.select("*", F.coalesce(F.lag(ts).over(w), F.first("_prev_chunk_ts").over(upto))
+                      .alias(prev_col)).where(~F.col("_state_row"))
     return out.select(*df.columns, prev_col)
 
 
@@ -54,9 +69,11 @@ def with_click_rank(df: DataFrame, user: str, ts: str, rank_col: str = "click_ra
     rank and the next rank skips (1, 1, 3)."""
     chunked = _chunked(df, user, ts, chunk_seconds)
     prefix = _chunk_prefix(chunked, user, ts).select(user, "_chunk", "_before")
-    w = Window.partitionBy(user, "_chunk").orderBy(F.col(ts))
-    out = (chunked.join(prefix, [user, "_chunk"], "inner")
-           .withColumn(rank_col, (F.rank().over(w) + F.col("_before")).cast("int")))
+    rows, w = _with_leading_state(chunked, prefix, user, ts, ())
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # The state row ranks first in its chunk, so a click's rank within the chunk is one less.
+    rank = F.rank().over(w) - 1 + F.first("_before").over(upto)
+    out = rows.select("*", rank.cast("int").alias(rank_col)).where(~F.col("_state_row"))
     return out.select(*df.columns, rank_col)
 
 
