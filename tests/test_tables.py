@@ -60,6 +60,15 @@ def test_external_text_table_rules_and_drop(spark):
     assert sorted(os.listdir(path)) == files_before
 
 
+def test_land_and_read_lines_round_trip(spark):
+    path = os.path.join(tempfile.mkdtemp(), "lines")
+    lines = spark.createDataFrame([(x,) for x in LOG_LINES], "line string").repartition(3)
+    tables.land_lines(lines, "line", path)
+    back = tables.read_lines(spark, path)
+    assert collections.Counter(r.line for r in back.collect()) == collections.Counter(LOG_LINES)
+    assert all(r.src_file.startswith("file:") for r in back.collect())
+
+
 def test_classify_lines_agrees_with_table(spark):
     lines = spark.createDataFrame([("f", i, x) for i, x in enumerate(LOG_LINES)],
                                   "log_file string, line_no long, line string")

@@ -24,6 +24,13 @@ def _literal(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Raw text files as one row per line: ``src_file`` and ``line``, unchanged (a trailing
+    carriage return stays part of the line)."""
+    return (spark.read.option("lineSep", "\n").text(path)
+            .select(F.col("_metadata.file_path").alias("src_file"), F.col("value").alias("line")))
+
+
 def land_lines(lines: DataFrame, line_col: str, path: str) -> None:
     """Write each line, unchanged, as one line of plain text files under ``path``.
 
