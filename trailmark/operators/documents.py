@@ -64,11 +64,17 @@ def is_blank(value: str | Column) -> Column:
 
 
 def is_json_document(value: str | Column) -> Column:
-    """True when the text is one JSON object or one array of objects (single quotes allowed)."""
+    """True when the text is one JSON object or one array of objects (single quotes allowed).
+
+    The first non-blank character picks the one parse that can succeed.
+    """
     c = F.col(value) if isinstance(value, str) else value
+    lead = F.substring(F.ltrim(c, F.lit(" \t\r\n\f\u000b")), 1, 1)
     as_object = F.from_json(c, "map<string,string>", _JSON_OPTIONS)
     as_array = F.from_json(c, "array<map<string,string>>", _JSON_OPTIONS)
-    return as_object.isNotNull() | as_array.isNotNull()
+    return (F.when(lead == "{", as_object.isNotNull())
+            .when(lead == "[", as_array.isNotNull())
+            .otherwise(F.lit(False)))
 
 
 def corrupt_messages(messages: DataFrame, value: str = "value") -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.context import fresh_path, fresh_table, read_table
-from trailmark.functions.time import epoch_seconds
+from trailmark.functions.time import epoch_seconds, utc_date
 from trailmark.operators import dedup, history, reports
 from trailmark.sources import tables
 
@@ -165,3 +165,31 @@ def external_orc_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     tables.write_orc(clicks(spark, data_dir).select(*CLICK_COLUMNS), path)
     return tables.register_external_table(spark, fresh_table("click_files"), path, "orc") \
         .select(*CLICK_COLUMNS)
+
+
+# --- late arrivals --------------------------------------------------------------------------
+
+LATE_CLICKS_SQL = """
+SELECT CAST(timezone('UTC', ingest_ts) AS DATE) AS arrival_date,
+       count(*)::BIGINT AS clicks,
+       sum(CASE WHEN epoch_us(ingest_ts) - epoch_us(click_ts) > 3600000000 THEN 1 ELSE 0 END)::BIGINT
+         AS late_clicks,
+       min(CAST(timezone('UTC', click_ts) AS DATE)) AS oldest_click_date
+FROM click_history GROUP BY 1
+"""
+
+LATE_AFTER_SECONDS = 3600
+
+
+def late_clicks(spark: SparkSession, data_dir: str,
+                late_after_seconds: int = LATE_AFTER_SECONDS) -> DataFrame:
+    """Per UTC arrival date: rows delivered, rows whose click happened more than an hour before
+    it was stored, and the oldest click date among them, which is how far back a daily
+    sessionization has to be recomputed after that day's arrivals."""
+    df = clicks(spark, data_dir)
+    delay = F.unix_micros("ingest_ts") - F.unix_micros("click_ts")
+    return (df.groupBy(utc_date("ingest_ts").alias("arrival_date"))
+            .agg(F.count(F.lit(1)).alias("clicks"),
+                 F.sum(F.when(delay > late_after_seconds * 1_000_000, 1).otherwise(0))
+                 .cast("long").alias("late_clicks"),
+                 F.min(utc_date("click_ts")).alias("oldest_click_date")))
