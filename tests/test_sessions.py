@@ -138,11 +138,14 @@ def test_click_feed_matches_model(spark, rule, scale):
 
 
 def test_plan_shuffles_clicks_once(spark):
+    """Three hash exchanges: the narrow summary input, the per-user chain, and the click rows
+    (with the chunk states) for the window; no join, so the clicks are sorted once."""
     df = spark.read.parquet(f"{data_dir('sf0.01')}/click_history.parquet")
     out = sessionize(df, "user_id", "click_ts", ["click_id"])
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("MapInArrow") == 2
     assert "Join" not in plan
+    assert plan.count("Exchange hashpartitioning") == 3
     assert "PushedFilters: [IsNotNull(user_id), IsNotNull(click_ts)]" in out._jdf.queryExecution() \
         .explainString(spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
 
