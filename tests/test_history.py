@@ -60,3 +60,15 @@ def test_click_feed_against_pandas(spark, chunk):
     exp_nth = pdf[pdf.pos == 5]
     assert sorted(zip(got_nth.click_id, got_nth.user_id)) == \
         sorted(zip(exp_nth.click_id, exp_nth.user_id))
+
+
+def test_previous_click_carries_columns_across_chunks(spark):
+    rows = [("s", at(0), 1, "/a"), ("s", at(1), 2, None), ("s", at(3000), 3, "/c"),
+            ("s", at(3001), 4, "/d"), ("t", at(5), 5, "/x")]
+    df = spark.createDataFrame(rows, "sid string, click_ts timestamp, click_id long, page string")
+    out = {r.click_id: (r.prev_page, r.prev_click_ts is None) for r in
+           with_previous_click(df, "sid", "click_ts", ["click_id"], carry=["page"],
+                               chunk_seconds=600).collect()}
+    # Click 3 is in a later chunk than click 2, whose page is null.
+    assert out == {1: (None, True), 2: ("/a", False), 3: (None, False), 4: ("/c", False),
+                   5: (None, True)}

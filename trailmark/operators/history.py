@@ -23,16 +23,21 @@ def _chunked(df: DataFrame, user: str, ts: str, chunk_seconds: int) -> DataFrame
             .withColumn("_chunk", F.floor(sec / F.lit(chunk_seconds)).cast("long")))
 
 
-def _chunk_prefix(chunked: DataFrame, user: str, ts: str) -> DataFrame:
-    """Per (user, chunk): clicks in earlier chunks and the last click time of the previous one."""
-    stats = chunked.groupBy(user, "_chunk").agg(F.count(F.lit(1)).alias("_n"),
-                                                F.max(ts).alias("_last_ts"))
+def _chunk_prefix(chunked: DataFrame, user: str, ts: str, order_by: Sequence[str] = (),
+                  carry: Sequence[str] = ()) -> DataFrame:
+    """Per (user, chunk): clicks in earlier chunks, and the time (and ``carry`` columns) of the
+    last click of the previous chunk."""
+    order = F.struct(F.col(ts), *[F.col(c) for c in order_by])
+    stats = chunked.groupBy(user, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.max(ts).alias("_last_ts"),
+        *[F.max_by(F.col(c), order).alias(f"_last_{c}") for c in carry])
     w = Window.partitionBy(user).orderBy("_chunk")
     return stats.select(
         user, "_chunk", "_n",
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_before"),
-        F.lag("_last_ts").over(w).alias("_prev_chunk_ts"))
+        F.lag("_last_ts").over(w).alias("_prev_chunk_ts"),
+        *[F.lag(f"_last_{c}").over(w).alias(f"_prev_chunk_{c}") for c in carry])
 
 
 def _with_leading_state(chunked: DataFrame, state: DataFrame, user: str, ts: str,
@@ -50,17 +55,25 @@ def _with_leading_state(chunked: DataFrame, state: DataFrame, user: str, ts: str
 
 
 def with_previous_click(df: DataFrame, user: str, ts: str, order_by: Sequence[str] = (),
-                        prev_col: str = "prev_click_ts",
+                        prev_col: str = "prev_click_ts", carry: Sequence[str] = (),
                         chunk_seconds: int = DAY_SECONDS) -> DataFrame:
-    """Add the time of the same user's previous click (null for the first); rows with a null
-    user or time are dropped."""
+    """Add the time of the same user's previous click (null for the first), and for each column
+    ``c`` in ``carry`` that click's value as ``prev_<c>``; rows with a null user or time are
+    dropped. ``user`` may be any grouping key, such as a session id."""
     chunked = _chunked(df, user, ts, chunk_seconds)
-    prefix = _chunk_prefix(chunked, user, ts).select(user, "_chunk", "_prev_chunk_ts")
+    prefix = _chunk_prefix(chunked, user, ts, order_by, carry).select(
+        user, "_chunk", "_prev_chunk_ts", *[f"_prev_chunk_{c}" for c in carry])
     rows, w = _with_leading_state(chunked, prefix, user, ts, order_by)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = rows.select("*", F.coalesce(F.lag(ts).over(w), F.first("_prev_chunk_ts").over(upto))
-                      .alias(prev_col)).where(~F.col("_state_row"))
-    return out.select(*df.columns, prev_col)
+    # The first click of a chunk has only the state row before it: take the previous chunk's.
+    in_chunk = F.lag("_state_row").over(w) == F.lit(False)
+    out = rows.select(
+        "*",
+        F.when(in_chunk, F.lag(ts).over(w)).otherwise(F.first("_prev_chunk_ts").over(upto))
+        .alias(prev_col),
+        *[F.when(in_chunk, F.lag(c).over(w)).otherwise(F.first(f"_prev_chunk_{c}").over(upto))
+          .alias(f"prev_{c}") for c in carry]).where(~F.col("_state_row"))
+    return out.select(*df.columns, prev_col, *[f"prev_{c}" for c in carry])
 
 
 def with_click_rank(df: DataFrame, user: str, ts: str, rank_col: str = "click_rank",

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from trailmark.context import fresh_path, fresh_table, read_table
 from trailmark.functions.time import utc_date
-from trailmark.operators import reports
+from trailmark.operators import history, reports
 from trailmark.operators.sessions import SessionRule, sessionize
 from trailmark.sources import tables
 
@@ -377,3 +377,27 @@ def session_length_distribution(spark: SparkSession, data_dir: str) -> DataFrame
     summary = reports.session_summary(sessions_of(clicks(spark, data_dir)))
     return reports.session_length_distribution(summary, CLICK_BANDS, MINUTE_BANDS).select(
         "click_band", "minutes_band", "sessions")
+
+
+PAGE_TRANSITIONS_SQL = SESSIONS_CTE_SQL.format(gap=30, cap=120, unit=60).rstrip() + """,
+t AS (
+  SELECT page, lag(page) OVER (PARTITION BY session_id ORDER BY click_ts, click_id) AS from_page,
+         lag(click_ts) OVER (PARTITION BY session_id ORDER BY click_ts, click_id) AS prev_ts
+  FROM sessions)
+SELECT from_page, page AS to_page, count(*)::BIGINT AS transitions
+FROM t WHERE prev_ts IS NOT NULL GROUP BY 1, 2"""
+
+
+def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Within 30/120 sessions, how often each page is followed by each next page (path analysis).
+
+    The previous click is found per session with the day-chunked operator, so a crawler's very
+    long session is never gathered into one window partition; the counts are partial aggregates.
+    """
+    s = sessions_of(clicks(spark, data_dir), active_col=None).select(
+        "click_id", "session_id", "click_ts", "page")
+    prev = history.with_previous_click(s, "session_id", "click_ts", ["click_id"],
+                                       carry=["page"])
+    return (prev.where(F.col("prev_click_ts").isNotNull())
+            .groupBy(F.col("prev_page").alias("from_page"), F.col("page").alias("to_page"))
+            .agg(F.count(F.lit(1)).alias("transitions")))
