@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.context import fresh_path, fresh_table, read_table
+from trailmark.context import checkpoint_root, fresh_path, fresh_table, read_table
 from trailmark.functions.time import utc_date
 from trailmark.operators import history, reports
 from trailmark.operators.sessions import SessionRule, sessionize
@@ -396,6 +396,10 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = sessions_of(clicks(spark, data_dir), active_col=None).select(
         "click_id", "session_id", "click_ts", "page")
+    # The operator reads its input twice (chunk prefixes and rows): materialize the sessions
+    # once in the shared checkpoint folder instead of sessionizing twice.
+    checkpoint_root(spark)
+    s = s.checkpoint(eager=True)
     prev = history.with_previous_click(s, "session_id", "click_ts", ["click_id"],
                                        carry=["page"])
     return (prev.where(F.col("prev_click_ts").isNotNull())
