@@ -218,22 +218,19 @@ def clicks_per_session_day(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- stored sessions ------------------------------------------------------------------------
 
-ENRICHED_CLICKS_SQL = _sessions_sql(
-    "SELECT click_id, user_id, click_ts, page, ingest_ts, session_id FROM sessions")
-
-
-def enrich_clicks(spark: SparkSession, data_dir: str, gap: int = 30, cap: int = 120) -> DataFrame:
+def enrich_clicks(spark: SparkSession, click_files: str, output: str | None = None,
+                  gap: int = 30, cap: int = 120) -> DataFrame:
     """Enrich every click with its session id and write the result as Parquet.
 
-    The click files are exposed as an external ORC table and read by name; the output folder
-    is new, and the write fails rather than overwrite an existing one. Returns the written files.
+    ``click_files`` is a folder of ORC click files; it is exposed as an external table and read
+    by name, without copying. The enriched clicks go to ``output`` (by default a new folder below
+    the checkpoint folder), and the write fails rather than overwrite an existing folder.
+    Returns the written files.
     """
-    orc_path = fresh_path(spark, "click-files")
-    tables.write_orc(clicks(spark, data_dir), orc_path)
-    feed = tables.register_external_table(spark, fresh_table("click_files"), orc_path, "orc")
+    feed = tables.register_external_table(spark, fresh_table("click_files"), click_files, "orc")
     enriched = sessions_of(feed.select(*CLICK_COLUMNS), SessionRule.minutes(gap, cap),
                            active_col=None)
-    out = fresh_path(spark, "enriched-clicks")
+    out = output or fresh_path(spark, "enriched-clicks")
     tables.write_parquet(enriched.select(*CLICK_COLUMNS, "session_id"), out)
     return spark.read.parquet(out)
 
