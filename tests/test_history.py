@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -13,6 +16,7 @@ from trailmark.operators.history import nth_click, with_click_rank, with_previou
 
 SCHEMA = "user_id string, click_ts timestamp, click_id long"
 T0 = dt.datetime(2024, 3, 1, 23, 59, 0, tzinfo=dt.timezone.utc)
+UTC = dt.timezone.utc
 
 
 def at(minutes):
@@ -72,3 +76,48 @@ def test_previous_click_carries_columns_across_chunks(spark):
     # Click 3 is in a later chunk than click 2, whose page is null.
     assert out == {1: (None, True), 2: ("/a", False), 3: (None, False), 4: ("/c", False),
                    5: (None, True)}
+
+
+@settings(max_examples=8, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(clicks=st.lists(st.tuples(st.sampled_from(["a", "b", "B"]),
+                                 st.integers(min_value=0, max_value=2 * 86_400),
+                                 st.integers(min_value=0, max_value=3),
+                                 st.sampled_from(["/p", "/q", None])),
+                       min_size=1, max_size=40),
+       chunk=st.sampled_from([86_400, 3_600, 120]))
+def test_previous_and_rank_match_brute_force(spark, clicks, chunk):
+    """Previous click (time and carried page) and rank equal a plain sort, for any chunking.
+
+    Rows equal in (user, time, id) may come in either order, so a click's predecessor is any of
+    the rows its tie group could follow.
+    """
+    rows = [(u, at(0) + dt.timedelta(seconds=s), cid, page) for u, s, cid, page in clicks]
+    df = spark.createDataFrame(rows, "user_id string, click_ts timestamp, click_id long, page string")
+    secs = [(u, s, cid, page) for u, s, cid, page in clicks]
+    ordered = sorted(secs, key=lambda r: (r[0], r[1], r[2]))
+    allowed = collections.defaultdict(set)
+    for i, r in enumerate(ordered):
+        before = ordered[i - 1] if i and ordered[i - 1][0] == r[0] else None
+        allowed[r[:3]].add((before[1], before[3]) if before else (None, None))
+        if before and before[:3] == r[:3]:
+            allowed[r[:3]] |= allowed[before[:3]]
+    for key in list(allowed):
+        tie = [x for x in ordered if x[:3] == key]
+        if len(tie) > 1:
+            allowed[key].add((key[1], None))
+            allowed[key] |= {(key[1], x[3]) for x in tie}
+
+    def sec(t):
+        return None if t is None else int((t.replace(tzinfo=UTC) - at(0)).total_seconds())
+
+    out = with_previous_click(df, "user_id", "click_ts", ["click_id"], carry=["page"],
+                              chunk_seconds=chunk).collect()
+    assert len(out) == len(rows)
+    for r in out:
+        assert (sec(r.prev_click_ts), r.prev_page) in allowed[(r.user_id, sec(r.click_ts),
+                                                               r.click_id)]
+    ranks = with_click_rank(df, "user_id", "click_ts", chunk_seconds=chunk).collect()
+    for r in ranks:
+        s0 = sec(r.click_ts)
+        assert r.click_rank == 1 + sum(1 for x in secs if x[0] == r.user_id and x[1] < s0)
