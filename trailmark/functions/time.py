@@ -36,15 +36,6 @@ def epoch_seconds(ts: str | Column, dtype: DataType | None = None) -> Column:
     return F.unix_seconds(c)
 
 
-def as_instant(ts: str | Column, dtype: DataType | None = None) -> Column:
-    """A ``timestamp`` (instant) column; a ``timestamp_ntz`` one is read as UTC."""
-    c = _col(ts)
-    if isinstance(dtype, TimestampNTZType):
-        return F.timestamp_micros(
-            F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c))
-    return c
-
-
 def utc_date(ts: str | Column) -> Column:
     """The UTC calendar date of an instant."""
     return F.date_from_unix_date(

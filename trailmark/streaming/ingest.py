@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailmark.context import fresh_path
 from trailmark.operators.documents import is_blank, parse_restaurants
 from trailmark.sources.documents import DocumentStore
 
@@ -87,7 +86,3 @@ def _start(messages: DataFrame, fn, checkpoint: str, trigger_seconds: int | None
         writer = writer.trigger(processingTime=f"{trigger_seconds} seconds")
     return writer.start()
 
-
-def new_staging_root(spark) -> str:
-    """A fresh folder for staged payloads below the shared checkpoint folder."""
-    return fresh_path(spark, "json-staging")
