@@ -166,3 +166,25 @@ def test_tiny_arrow_batches_carry_state(spark):
     model = sessionize_model([(r.user_id, r.us, r.click_id, i) for i, r in enumerate(rows)],
                              rule.gap, rule.cap, rule.unit_seconds)
     assert got == collections.Counter((rows[i].click_id, v[0], v[1]) for i, v in model.items())
+
+
+@pytest.mark.parametrize("rule,sessions,active", [
+    (SessionRule.minutes(30, 120), 9529, 7146),
+    (SessionRule.seconds(1800, 7200), 9549, 406444),
+    (SessionRule.minutes(720, 1440), 3771, 1762842),
+])
+def test_event_table_totals(spark, rule, sessions, active):
+    """Bigint users and timestamp_ntz times; totals measured independently on the events table."""
+    ev = spark.read.parquet(f"{data_dir('sf0.01')}/events.parquet")
+    s = sessionize(ev, "user_id", "ts", ["event_id"], rule, active_col="a", start_col="st")
+    r = s.agg(F.sum(F.col("st").cast("long")).alias("n"), F.sum("a").alias("a")).first()
+    assert (r.n, r.a) == (sessions, active)
+
+
+def test_order_table_long_gap_and_cap(spark):
+    """Orders as clicks with ties, a 180-day gap and a 365-day cap (in minutes)."""
+    o = spark.read.parquet(f"{data_dir('sf0.01')}/orders.parquet")
+    s = sessionize(o, "o_custkey", "o_orderdate", ["o_orderkey"],
+                   SessionRule.minutes(259_200, 525_600), active_col="a", start_col="st")
+    r = s.agg(F.sum(F.col("st").cast("long")).alias("n"), F.sum("a").alias("a")).first()
+    assert (r.n, r.a) == (7648, 808_788_960)
