@@ -74,12 +74,19 @@ def drop_table(spark: SparkSession, table: str) -> None:
 
 
 def read_delimited_with_header(spark: SparkSession, path: str,
-                               time_format: str = LOG_TIME_PATTERN) -> DataFrame:
+                               time_format: str = LOG_TIME_PATTERN,
+                               empty_as_null: bool = True) -> DataFrame:
     """Read comma-separated files that start with a header line, inferring column types and
-    parsing times in ``time_format`` as UTC."""
-    return (spark.read.option("header", "true").option("inferSchema", "true")
-            .option("timestampFormat", time_format).option("timeZone", "UTC")
-            .option("mode", "PERMISSIVE").csv(path))
+    parsing times in ``time_format`` as UTC. An empty field reads as null, quoted (``""``) or
+    not, unless ``empty_as_null`` is false."""
+    df = (spark.read.option("header", "true").option("inferSchema", "true")
+          .option("timestampFormat", time_format).option("timeZone", "UTC")
+          .option("mode", "PERMISSIVE").csv(path))
+    if not empty_as_null:
+        return df
+    return df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
+                       if f.dataType.simpleString() == "string" else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
