@@ -84,9 +84,9 @@ def read_delimited_with_header(spark: SparkSession, path: str,
           .option("mode", "PERMISSIVE").csv(path))
     if not empty_as_null:
         return df
-    return df.select(*[F.when(F.col(f.name) != "", F.col(f.name)).alias(f.name)
-                       if f.dataType.simpleString() == "string" else F.col(f.name)
-                       for f in df.schema.fields])
+    cols = [(f, F.col(_quote(f.name))) for f in df.schema.fields]
+    return df.select(*[F.when(c != "", c).alias(f.name) if f.dataType.simpleString() == "string"
+                       else c for f, c in cols])
 
 
 def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
