@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from conftest import data_dir
 from model import sessionize_model
-from trailmark.operators.sessions import SessionRule, sessionize
+from trailmark.operators.sessions import (SessionRule, resessionize, sessionize,
+                                          sessionize_with_states)
 
 SCHEMA = "user_id string, click_ts timestamp, click_id long"
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0, tzinfo=dt.timezone.utc)
@@ -188,3 +189,43 @@ def test_order_table_long_gap_and_cap(spark):
                    SessionRule.minutes(259_200, 525_600), active_col="a", start_col="st")
     r = s.agg(F.sum(F.col("st").cast("long")).alias("n"), F.sum("a").alias("a")).first()
     assert (r.n, r.a) == (7648, 808_788_960)
+
+
+@pytest.mark.parametrize("cuts", [["2024-01-01"], ["2023-12-01", "2024-01-10", "2024-02-01"]])
+def test_resessionize_equals_full_recompute(spark, cuts):
+    """Clicks arriving in batches (by ingest time, late ones included) and applied one batch at
+    a time give exactly the sessions of one run over all clicks."""
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/click_history.parquet")
+    cols = ["click_id", "user_id", "click_ts", "session_id", "active_minutes"]
+    full = collections.Counter(tuple(r) for r in sessionize(df, "user_id", "click_ts",
+                                                            ["click_id"]).select(*cols).collect())
+    bounds = [None] + [F.lit(c).cast("timestamp") for c in cuts] + [None]
+    batches = []
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (F.col("ingest_ts") >= lo)
+        if hi is not None:
+            cond = cond & (F.col("ingest_ts") < hi)
+        batches.append(df.where(cond))
+    earlier = batches[0]
+    sessions, states = sessionize_with_states(earlier, "user_id", "click_ts", ["click_id"])
+    kept = collections.Counter(tuple(r) for r in sessions.select(
+        "click_id", "user_id", "click_ts", "session_id", "active_minutes", F.floor(
+            F.unix_seconds("click_ts") / 86400).alias("_chunk")).collect())
+    st = {(r.user_id, r._chunk): r for r in states.collect()}
+    for arrivals in batches[1:]:
+        states_df = spark.createDataFrame(list(st.values()), states.schema)
+        replayed, new_states, replay_from = resessionize(
+            earlier, states_df, arrivals, "user_id", "click_ts", ["click_id"])
+        start = {r.user_id: r._from for r in replay_from.collect()}
+        kept = collections.Counter({k: v for k, v in kept.items()
+                                    if not (k[1] in start and k[5] >= start[k[1]])})
+        kept.update(tuple(r) for r in replayed.select(
+            *cols, F.floor(F.unix_seconds("click_ts") / 86400).alias("_chunk")).collect())
+        st = {k: v for k, v in st.items() if not (k[0] in start and k[1] >= start[k[0]])}
+        st.update({(r.user_id, r._chunk): r for r in new_states.collect()})
+        earlier = earlier.unionByName(arrivals)
+    got = collections.Counter({k[:5]: v for k, v in kept.items()})
+    assert sum(got.values()) == sum(full.values())
+    assert got == full

@@ -208,7 +208,8 @@ class ChunkChain:
         if m == 0:
             empty = np.zeros(0, np.int64)
             return dict(_open0=pa.array(np.zeros(0, bool)), _idx0=pa.array(empty),
-                        _gap0=pa.array(empty), _cuts=_list_array(empty, empty))
+                        _gap0=pa.array(empty), _cuts=_list_array(empty, empty),
+                        _exit=pa.array(empty), _last=pa.array(empty), _idx_end=pa.array(empty))
 
         new_user = np.ones(m, bool)
         new_user[1:] = users[1:] != users[:-1]
@@ -284,6 +285,9 @@ class ChunkChain:
             _idx0=pa.array(idx0.astype(np.int64)),
             _gap0=pa.array(gap0, mask=new_user),
             _cuts=_list_array(all_secs[order], counts),
+            _exit=pa.array(exit_total),
+            _last=pa.array(last_sec.astype(np.int64)),
+            _idx_end=pa.array((idx0 - open0 + opens).astype(np.int64)),
         )
 
 
@@ -356,7 +360,7 @@ def _summaries(keys: DataFrame, user: str, rule: SessionRule) -> DataFrame:
 def _chain(summaries: DataFrame, user: str, rule: SessionRule) -> DataFrame:
     user_type = summaries.schema[user].dataType.simpleString()
     schema = (f"`{user}` {user_type}, _chunk bigint, _open0 boolean, _idx0 bigint, "
-              "_gap0 bigint, _cuts array<bigint>")
+              "_gap0 bigint, _cuts array<bigint>, _exit bigint, _last bigint, _idx_end bigint")
 
     def chain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         walker = ChunkChain(rule)
@@ -370,29 +374,19 @@ def _chain(summaries: DataFrame, user: str, rule: SessionRule) -> DataFrame:
     return ordered.mapInArrow(chain, schema)
 
 
-def sessionize(
-    df: DataFrame,
-    user: str = "user_id",
-    ts: str = "click_ts",
-    order_by: Sequence[str] = (),
-    rule: SessionRule = SessionRule(),
-    session_col: str = "session_id",
-    active_col: str | None = "active_minutes",
-    start_col: str | None = None,
-    chunk_seconds: int = DAY_SECONDS,
-) -> DataFrame:
-    """Assign every click a session id (and optionally its active time and a session-start flag).
-
-    Rows with a null user or time are dropped; all other columns are kept unchanged. ``order_by``
-    names the tie-break columns for clicks with equal time.
-    """
+def _prepare(df: DataFrame, user: str, ts: str, chunk_seconds: int) -> DataFrame:
+    """Clicks with a user and a time, with their whole epoch second and chunk number."""
     ts_type = df.schema[ts].dataType
     clicks = (df.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
               .withColumn("_sec", epoch_seconds(ts, ts_type)))
-    clicks = clicks.withColumn("_chunk", F.floor(F.col("_sec") / F.lit(chunk_seconds)).cast("long"))
+    return clicks.withColumn("_chunk",
+                             F.floor(F.col("_sec") / F.lit(chunk_seconds)).cast("long"))
 
-    states = _chain(_summaries(clicks.select(user, "_chunk", "_sec"), user, rule), user, rule)
 
+def _assign(clicks: DataFrame, states: DataFrame, columns: Sequence[str], user: str, ts: str,
+            order_by: Sequence[str], rule: SessionRule, session_col: str,
+            active_col: str | None, start_col: str | None) -> DataFrame:
+    """Step 3: number the clicks of every chunk from the chunk's state."""
     # Each chunk's state travels as one extra row of the chunk, ordered before its clicks, so
     # the clicks need one exchange and one sort (a join would sort them twice).
     marker = (states.select(user, "_chunk", "_open0", "_idx0", "_gap0", "_cuts")
@@ -423,9 +417,115 @@ def sessionize(
                              .when(first, F.col("_s_gap0")).otherwise(F.col("_gap")))
     if start_col:
         out = out.withColumn(start_col, F.col("_opens"))
-    keep = [c for c in df.columns] + [session_col] + ([active_col] if active_col else []) \
+    keep = list(columns) + [session_col] + ([active_col] if active_col else []) \
         + ([start_col] if start_col else [])
     return out.select(*keep)
 
 
-__all__ = ["SessionRule", "sessionize", "summarize_chunks", "ChunkChain"]
+STATE_COLUMNS = ["_chunk", "exit_total", "last_sec", "sessions_so_far"]
+
+
+def _public_states(states: DataFrame, user: str) -> DataFrame:
+    return states.select(user, "_chunk", F.col("_exit").alias("exit_total"),
+                         F.col("_last").alias("last_sec"),
+                         F.col("_idx_end").alias("sessions_so_far"))
+
+
+def sessionize(
+    df: DataFrame,
+    user: str = "user_id",
+    ts: str = "click_ts",
+    order_by: Sequence[str] = (),
+    rule: SessionRule = SessionRule(),
+    session_col: str = "session_id",
+    active_col: str | None = "active_minutes",
+    start_col: str | None = None,
+    chunk_seconds: int = DAY_SECONDS,
+) -> DataFrame:
+    """Assign every click a session id (and optionally its active time and a session-start flag).
+
+    Rows with a null user or time are dropped; all other columns are kept unchanged. ``order_by``
+    names the tie-break columns for clicks with equal time.
+    """
+    return sessionize_with_states(df, user, ts, order_by, rule, session_col, active_col,
+                                  start_col, chunk_seconds)[0]
+
+
+def sessionize_with_states(
+    df: DataFrame,
+    user: str = "user_id",
+    ts: str = "click_ts",
+    order_by: Sequence[str] = (),
+    rule: SessionRule = SessionRule(),
+    session_col: str = "session_id",
+    active_col: str | None = "active_minutes",
+    start_col: str | None = None,
+    chunk_seconds: int = DAY_SECONDS,
+) -> tuple[DataFrame, DataFrame]:
+    """``sessionize``, plus each (user, chunk)'s end state: ``exit_total`` (the session total at
+    the chunk's last click), ``last_sec`` and ``sessions_so_far``. Stored with the sessions, the
+    states let ``resessionize`` replay only the chunks that new clicks touch."""
+    clicks = _prepare(df, user, ts, chunk_seconds)
+    states = _chain(_summaries(clicks.select(user, "_chunk", "_sec"), user, rule), user, rule)
+    sessions = _assign(clicks, states, df.columns, user, ts, order_by, rule, session_col,
+                       active_col, start_col)
+    return sessions, _public_states(states, user)
+
+
+def _seed_summaries(seeds: DataFrame, user: str) -> DataFrame:
+    """A stored end state as a one-chunk summary: a chunk that opens session 1, adds
+    ``sessions_so_far - 1`` more, and ends at ``last_sec`` with ``exit_total``."""
+    empty = F.array().cast("array<bigint>")
+    return seeds.select(
+        user, "_chunk", F.col("last_sec").alias("first_sec"), F.col("last_sec").alias("last_sec"),
+        F.lit(0).cast("long").alias("head_span"), F.lit(True).alias("has_tail"),
+        F.col("exit_total").alias("tail_exit"),
+        (F.col("sessions_so_far") - 1).cast("long").alias("tail_opens"),
+        empty.alias("head_p"), empty.alias("head_sec"), empty.alias("tail_resets"))
+
+
+def resessionize(
+    earlier: DataFrame,
+    states: DataFrame,
+    arrivals: DataFrame,
+    user: str = "user_id",
+    ts: str = "click_ts",
+    order_by: Sequence[str] = (),
+    rule: SessionRule = SessionRule(),
+    session_col: str = "session_id",
+    active_col: str | None = "active_minutes",
+    start_col: str | None = None,
+    chunk_seconds: int = DAY_SECONDS,
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Sessions after new clicks arrive, recomputing only what they change.
+
+    ``earlier`` holds the clicks seen so far (same columns as ``arrivals``) and ``states`` their
+    stored chunk end states. For every user with arrivals, everything from the chunk of its
+    earliest new click on is replayed: the chain starts from the stored state of the chunk
+    before, so earlier chunks and other users are not read again beyond that state.
+
+    Returns the replayed clicks' sessions, their chunk states, and per user the first replayed
+    chunk (``_from``); every stored row of that user from that chunk on is to be replaced.
+    """
+    new = _prepare(arrivals, user, ts, chunk_seconds)
+    replay_from = new.groupBy(user).agg(F.min("_chunk").alias("_from"))
+    old = (_prepare(earlier, user, ts, chunk_seconds).join(replay_from, [user])
+           .where(F.col("_chunk") >= F.col("_from")).drop("_from"))
+    clicks = old.unionByName(new)
+    seeds = (states.join(replay_from, [user]).where(F.col("_chunk") < F.col("_from"))
+             .groupBy(user).agg(F.max_by(F.struct(*STATE_COLUMNS), F.col("_chunk")).alias("_s"))
+             .select(user, *[F.col(f"_s.{c}").alias(c) for c in STATE_COLUMNS]))
+    summaries = _summaries(clicks.select(user, "_chunk", "_sec"), user, rule) \
+        .unionByName(_seed_summaries(seeds, user).withColumn("_seed", F.lit(True)),
+                     allowMissingColumns=True)
+    chained = _chain(summaries.drop("_seed"), user, rule)
+    # The seed chunks only carry the stored state in; they hold no clicks and are not replaced.
+    replayed = chained.join(replay_from, [user]).where(F.col("_chunk") >= F.col("_from")) \
+        .drop("_from")
+    sessions = _assign(clicks, replayed, arrivals.columns, user, ts, order_by, rule, session_col,
+                       active_col, start_col)
+    return sessions, _public_states(replayed, user), replay_from
+
+
+__all__ = ["SessionRule", "sessionize", "sessionize_with_states", "resessionize",
+           "summarize_chunks", "ChunkChain"]
