@@ -119,3 +119,14 @@ def test_parquet_write_refuses_existing_folder(spark):
     except Exception:
         raised = True
     assert raised
+
+
+def test_overwrite_partitions_keeps_the_others(spark):
+    name = _name()
+    df = spark.createDataFrame([(1, "a", 10), (2, "b", 20), (3, "c", 30)], "k long, v string, p int")
+    tables.overwrite_table(df, name, ["p"])
+    tables.overwrite_partitions(spark.createDataFrame([(9, "z", 20)], "k long, v string, p int"),
+                                name)
+    assert sorted(tuple(r) for r in spark.table(name).collect()) == [
+        (1, "a", 10), (3, "c", 30), (9, "z", 20)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"

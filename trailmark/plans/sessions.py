@@ -451,10 +451,10 @@ def apply_arrivals(spark: SparkSession, arrivals: DataFrame, table: str, states_
                            "state_date").unionByName(new_states.withColumn("state_date", _day()))
     # Both tables are read and rewritten: materialize the new partitions first.
     checkpoint_root(spark)
-    for df, target in ((rows, table), (state_rows, states_table)):
-        staged = df.checkpoint(eager=True)
-        (staged.select(*spark.table(target).columns).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").insertInto(target))
+    staged = [(df.checkpoint(eager=True), target)
+              for df, target in ((rows, table), (state_rows, states_table))]
+    for df, target in staged:
+        tables.overwrite_partitions(df, target)
 
 
 def incremental_sessions(spark: SparkSession, loads: list[DataFrame]) -> DataFrame:

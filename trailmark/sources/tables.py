@@ -131,6 +131,19 @@ def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = (
         df.write.mode("overwrite").saveAsTable(table)
 
 
+def overwrite_partitions(df: DataFrame, table: str) -> None:
+    """Replace only the partitions of a partitioned catalog table that ``df`` has rows for; all
+    other partitions stay as they are."""
+    spark = df.sparkSession
+    key = "spark.sql.sources.partitionOverwriteMode"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "dynamic")
+    try:
+        df.select(*spark.table(table).columns).write.mode("overwrite").insertInto(table)
+    finally:
+        spark.conf.set(key, before)
+
+
 def save_bucketed(df: DataFrame, table: str, partition_col: str, bucket_col: str,
                   sort_cols: Sequence[str], buckets: int) -> None:
     """Store rows partitioned by ``partition_col`` and bucketed and sorted by ``bucket_col``,
