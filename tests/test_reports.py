@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from trailmark.operators import reports
 from trailmark.operators.sessions import sessionize
 
@@ -62,3 +64,20 @@ def test_bands(spark):
                  reports.session_length_distribution(summary, [1, 2, 5, 100], [0, 1, 60])
                  .collect())
     assert got == [(1, 0, 1), (2, 1, 1), (5, 60, 1), (100, 60, 1)]
+
+
+def test_reports_on_wall_clock_times(spark):
+    """timestamp_ntz times (a UTC wall clock) give the same reports as the UTC instants."""
+    from conftest import data_dir
+    ev = spark.read.parquet(f"{data_dir('sf0.01')}/events.parquet").select("event_id", "user_id", "ts")
+    as_instant = ev.withColumn("ts", F.to_utc_timestamp(F.col("ts").cast("timestamp"),
+                                                        F.current_timezone()))
+    outs = []
+    for frame in (ev, as_instant):
+        s = sessionize(frame, "user_id", "ts", ["event_id"], start_col="session_start")
+        outs.append((
+            sorted(tuple(r) for r in reports.time_per_user_day(s, ts="ts").collect()),
+            sorted(tuple(r) for r in reports.sessions_per_day(s, ts="ts").collect()),
+            sorted(tuple(r) for r in reports.time_per_user_month(s, ts="ts").collect())))
+    assert outs[0] == outs[1]
+    assert len(outs[0][0]) > 0

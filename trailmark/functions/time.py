@@ -36,22 +36,24 @@ def epoch_seconds(ts: str | Column, dtype: DataType | None = None) -> Column:
     return F.unix_seconds(c)
 
 
-def utc_date(ts: str | Column) -> Column:
-    """The UTC calendar date of an instant."""
+def utc_date(ts: str | Column, dtype: DataType | None = None) -> Column:
+    """The UTC calendar date of an instant; of a ``timestamp_ntz`` (a UTC wall clock), its date."""
+    if isinstance(dtype, TimestampNTZType):
+        return F.to_date(_col(ts))
     return F.date_from_unix_date(
         F.floor(F.unix_micros(_col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
-def utc_day_of_month(ts: str | Column) -> Column:
-    return F.dayofmonth(utc_date(ts))
+def utc_day_of_month(ts: str | Column, dtype: DataType | None = None) -> Column:
+    return F.dayofmonth(utc_date(ts, dtype))
 
 
-def utc_month(ts: str | Column) -> Column:
-    return F.month(utc_date(ts))
+def utc_month(ts: str | Column, dtype: DataType | None = None) -> Column:
+    return F.month(utc_date(ts, dtype))
 
 
-def utc_year(ts: str | Column) -> Column:
-    return F.year(utc_date(ts))
+def utc_year(ts: str | Column, dtype: DataType | None = None) -> Column:
+    return F.year(utc_date(ts, dtype))
 
 
 def parse_log_time(text: str | Column) -> Column:

@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from trailmark.functions.time import utc_date, utc_day_of_month, utc_month, utc_year
 
 
+def _type(df: DataFrame, col: str):
+    return df.schema[col].dataType
+
+
 def sessions_per_day(sessions: DataFrame, ts: str = "click_ts",
                      start_col: str = "session_start") -> DataFrame:
     """Sessions counted on the UTC date of their first click."""
     return (sessions.where(F.col(start_col))
-            .groupBy(utc_date(ts).alias("session_date"))
+            .groupBy(utc_date(ts, _type(sessions, ts)).alias("session_date"))
             .agg(F.count(F.lit(1)).alias("sessions")))
 
 
@@ -29,21 +33,22 @@ def sessions_per_day_from_table(table: DataFrame, ts: str = "click_ts",
     """The same report from a stored session table that has no start flag: each session's
     earliest click time decides its date."""
     starts = table.groupBy(session_col).agg(F.min(ts).alias("_start"))
-    return starts.groupBy(utc_date("_start").alias("session_date")) \
+    return starts.groupBy(utc_date("_start", _type(table, ts)).alias("session_date")) \
         .agg(F.count(F.lit(1)).alias("sessions"))
 
 
 def time_per_user_day(sessions: DataFrame, user: str = "user_id", ts: str = "click_ts",
                       active_col: str = "active_minutes") -> DataFrame:
     """Active time per user and UTC date; a gap counts on the later click's date."""
-    return (sessions.groupBy(user, utc_date(ts).alias("activity_date"))
+    return (sessions.groupBy(user, utc_date(ts, _type(sessions, ts)).alias("activity_date"))
             .agg(F.sum(active_col).cast("long").alias(active_col)))
 
 
 def time_per_user_month(sessions: DataFrame, user: str = "user_id", ts: str = "click_ts",
                         active_col: str = "active_minutes") -> DataFrame:
     """Active time per user and calendar month (year and month)."""
-    return (sessions.groupBy(user, utc_year(ts).alias("year"), utc_month(ts).alias("month"))
+    return (sessions.groupBy(user, utc_year(ts, _type(sessions, ts)).alias("year"),
+                              utc_month(ts, _type(sessions, ts)).alias("month"))
             .agg(F.sum(active_col).cast("long").alias(active_col)))
 
 
@@ -51,7 +56,8 @@ def time_per_user_day_of_month(sessions: DataFrame, user: str = "user_id",
                                ts: str = "click_ts",
                                active_col: str = "active_minutes") -> DataFrame:
     """Literal daily report: active time per user and day of month (1-31), months merged."""
-    return (sessions.groupBy(user, utc_day_of_month(ts).alias("day_of_month"))
+    return (sessions.groupBy(user,
+                             utc_day_of_month(ts, _type(sessions, ts)).alias("day_of_month"))
             .agg(F.sum(active_col).cast("long").alias(active_col)))
 
 
@@ -59,14 +65,15 @@ def time_per_user_month_number(sessions: DataFrame, user: str = "user_id",
                                ts: str = "click_ts",
                                active_col: str = "active_minutes") -> DataFrame:
     """Literal monthly report: active time per user and month number (1-12), years merged."""
-    return (sessions.groupBy(user, utc_month(ts).alias("month"))
+    return (sessions.groupBy(user, utc_month(ts, _type(sessions, ts)).alias("month"))
             .agg(F.sum(active_col).cast("long").alias(active_col)))
 
 
 def clicks_per_session_day(sessions: DataFrame, ts: str = "click_ts",
                            session_col: str = "session_id") -> DataFrame:
     """Literal sessions-in-a-day report: clicks per (session, day of month), session id dropped."""
-    return (sessions.groupBy(session_col, utc_day_of_month(ts).alias("day_of_month"))
+    return (sessions.groupBy(session_col,
+                             utc_day_of_month(ts, _type(sessions, ts)).alias("day_of_month"))
             .agg(F.count(F.lit(1)).alias("clicks"))
             .select("day_of_month", "clicks"))
 
@@ -112,7 +119,8 @@ def band(value, edges: list[int]):
 
 def bounce_rate_per_day(summary: DataFrame) -> DataFrame:
     """Per UTC date of session start: sessions, single-click sessions and their share."""
-    return (summary.groupBy(utc_date("session_start").alias("session_date"))
+    return (summary.groupBy(utc_date("session_start", _type(summary, "session_start"))
+                            .alias("session_date"))
             .agg(F.count(F.lit(1)).alias("sessions"),
                  F.sum((F.col("clicks") == 1).cast("long")).alias("bounces"))
             .withColumn("bounce_rate", F.col("bounces") / F.col("sessions")))
