@@ -121,3 +121,12 @@ def test_previous_and_rank_match_brute_force(spark, clicks, chunk):
     for r in ranks:
         s0 = sec(r.click_ts)
         assert r.click_rank == 1 + sum(1 for x in secs if x[0] == r.user_id and x[1] < s0)
+
+
+def test_history_plans_have_no_join(spark):
+    df = spark.read.parquet(f"{data_dir('sf0.01')}/click_history.parquet")
+    for out in (with_previous_click(df, "user_id", "click_ts", ["click_id"]),
+                with_click_rank(df, "user_id", "click_ts")):
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert "Join" not in plan
+        assert "Union" in plan
