@@ -130,3 +130,16 @@ def test_overwrite_partitions_keeps_the_others(spark):
     assert sorted(tuple(r) for r in spark.table(name).collect()) == [
         (1, "a", 10), (3, "c", 30), (9, "z", 20)]
     assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "STATIC"
+
+
+def test_incremental_session_tables_equal_one_run(spark):
+    from trailmark.operators.sessions import sessionize
+    from trailmark.plans.sessions import CLICK_COLUMNS, SESSION_COLUMNS, incremental_sessions
+    feed = spark.read.parquet(f"{data_dir('odd')}/click_history.parquet").select(*CLICK_COLUMNS)
+    cut = [F.lit(c).cast("timestamp") for c in ("2023-12-15", "2024-01-20")]
+    loads = [feed.where(F.col("ingest_ts") < cut[0]),
+             feed.where((F.col("ingest_ts") >= cut[0]) & (F.col("ingest_ts") < cut[1])),
+             feed.where(F.col("ingest_ts") >= cut[1])]
+    got = collections.Counter(tuple(r) for r in incremental_sessions(spark, loads).collect())
+    full = sessionize(feed, "user_id", "click_ts", ["click_id"]).select(*SESSION_COLUMNS)
+    assert got == collections.Counter(tuple(r) for r in full.collect())
