@@ -81,3 +81,25 @@ def test_reports_on_wall_clock_times(spark):
             sorted(tuple(r) for r in reports.time_per_user_month(s, ts="ts").collect())))
     assert outs[0] == outs[1]
     assert len(outs[0][0]) > 0
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from trailmark.functions.time import parse_log_time
+    # Made-up clicks around midnight UTC, where a non-UTC zone would move the date.
+    rows = [("u", at(2024, 3, 1, 23, 50), 1), ("u", at(2024, 3, 2, 0, 5), 2),
+            ("v", at(2024, 3, 2, 3, 0), 3)]
+    texts = spark.createDataFrame([("2024-03-01T23:59:59Z",), ("2024-03-02T00:00:00Z",)], "t string")
+    snaps = []
+    try:
+        for tz in ("UTC", "America/New_York", "Asia/Kolkata"):
+            spark.conf.set("spark.sql.session.timeZone", tz)
+            s = sessions(spark, rows)
+            snaps.append((
+                sorted(tuple(r) for r in reports.time_per_user_day(s).collect()),
+                sorted(tuple(r) for r in reports.sessions_per_day(s).collect()),
+                sorted(r.x for r in texts.select(F.unix_seconds(parse_log_time("t")).alias("x"))
+                       .collect())))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert snaps[0] == snaps[1] == snaps[2]
+    assert snaps[0][1] == [(dt.date(2024, 3, 1), 1), (dt.date(2024, 3, 2), 1)]
