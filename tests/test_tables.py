@@ -143,3 +143,17 @@ def test_incremental_session_tables_equal_one_run(spark):
     got = collections.Counter(tuple(r) for r in incremental_sessions(spark, loads).collect())
     full = sessionize(feed, "user_id", "click_ts", ["click_id"]).select(*SESSION_COLUMNS)
     assert got == collections.Counter(tuple(r) for r in full.collect())
+
+
+def test_bucketed_sessions_aggregate_per_user_without_shuffle(spark):
+    df = spark.createDataFrame(
+        [(i, f"u{i % 7}", dt.datetime(2024, 1, 1 + i % 3, tzinfo=UTC), 1) for i in range(60)],
+        "click_id long, user_id string, click_ts timestamp, active_minutes long")
+    df = df.withColumn("activity_date", F.to_date("click_ts"))
+    name = _name()
+    tables.save_bucketed(df, name, "activity_date", "user_id", ["user_id", "click_ts"], 4)
+    report = spark.table(name).groupBy("user_id").agg(F.sum("active_minutes").alias("m"))
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+    assert sorted((r.user_id, r.m) for r in report.collect()) == sorted(
+        (f"u{k}", len([i for i in range(60) if i % 7 == k])) for k in range(7))
