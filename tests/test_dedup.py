@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -74,3 +76,22 @@ def test_people_table_dedup_counts(spark):
                                 ["name", "age"], ["src_file", "line_no"])
     assert first.count() == keyed.select("name", "age").distinct().count()
     assert first.where(F.col("line") == people.HEADER).count() == 0
+
+
+@settings(max_examples=15, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(rows=st.lists(st.tuples(st.sampled_from(["a", "A", "a ", None]),
+                               st.sampled_from(["1", "01", None]),
+                               st.integers(min_value=0, max_value=50),
+                               st.text(max_size=3)),
+                     min_size=1, max_size=40, unique_by=lambda r: r[2]),
+       parts=st.integers(min_value=1, max_value=4))
+def test_first_per_key_matches_brute_force(spark, rows, parts):
+    df = spark.createDataFrame(rows, "k1 string, k2 string, o long, v string").repartition(parts)
+    got = {(r.k1, r.k2): (r.o, r.v) for r in
+           dedup.first_per_key(df, ["k1", "k2"], ["o"]).collect()}
+    expected = {}
+    for k1, k2, o, v in rows:
+        if (k1, k2) not in expected or o < expected[(k1, k2)][0]:
+            expected[(k1, k2)] = (o, v)
+    assert got == expected
