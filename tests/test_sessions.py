@@ -18,6 +18,7 @@ from trailmark.operators.sessions import (SessionRule, resessionize, sessionize,
 
 SCHEMA = "user_id string, click_ts timestamp, click_id long"
 T0 = dt.datetime(2024, 1, 1, 8, 0, 0, tzinfo=dt.timezone.utc)
+EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
 
 
 def run(spark, rows, rule=SessionRule(), chunk_seconds=86_400):
@@ -229,3 +230,44 @@ def test_resessionize_equals_full_recompute(spark, cuts):
     got = collections.Counter({k[:5]: v for k, v in kept.items()})
     assert sum(got.values()) == sum(full.values())
     assert got == full
+
+
+@settings(max_examples=6, deadline=None,
+          suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(clicks=st.lists(st.tuples(st.sampled_from(["a", "b"]),
+                                 st.integers(min_value=0, max_value=2 * 86_400),
+                                 st.integers(min_value=0, max_value=2)),
+                       min_size=2, max_size=30),
+       chunk=st.sampled_from([86_400, 3_600, 900]))
+def test_resessionize_random_loads(spark, clicks, chunk):
+    """Random clicks in random arrival loads (late ones included) give one run's sessions."""
+    schema = "user_id string, click_ts timestamp, click_id long"
+    rows = [(u, T0 + dt.timedelta(seconds=s), i) for i, (u, s, _) in enumerate(clicks)]
+    loads = [[r for r, (_, _, load) in zip(rows, clicks) if load == k] for k in range(3)]
+    loads = [ld for ld in loads if ld]
+    full = collections.Counter(
+        (r.click_id, r.session_id, r.active_minutes) for r in
+        sessionize(spark.createDataFrame(rows, schema), "user_id", "click_ts", ["click_id"],
+                   chunk_seconds=chunk).collect())
+    earlier = spark.createDataFrame(loads[0], schema)
+    s, st_df = sessionize_with_states(earlier, "user_id", "click_ts", ["click_id"],
+                                      chunk_seconds=chunk)
+    kept = {r.click_id: (r.session_id, r.active_minutes, r.user_id,
+                         int((r.click_ts.replace(tzinfo=dt.timezone.utc) - EPOCH).total_seconds())
+                         // chunk) for r in s.collect()}
+    states = {(r.user_id, r._chunk): r for r in st_df.collect()}
+    for load in loads[1:]:
+        arrivals = spark.createDataFrame(load, schema)
+        replayed, new_states, starts = resessionize(
+            earlier, spark.createDataFrame(list(states.values()), st_df.schema), arrivals,
+            "user_id", "click_ts", ["click_id"], chunk_seconds=chunk)
+        start = {r.user_id: r._from for r in starts.collect()}
+        kept = {k: v for k, v in kept.items() if not (v[2] in start and v[3] >= start[v[2]])}
+        for r in replayed.collect():
+            kept[r.click_id] = (r.session_id, r.active_minutes, r.user_id,
+                                int((r.click_ts.replace(tzinfo=dt.timezone.utc) - EPOCH)
+                                    .total_seconds()) // chunk)
+        states = {k: v for k, v in states.items() if not (k[0] in start and k[1] >= start[k[0]])}
+        states.update({(r.user_id, r._chunk): r for r in new_states.collect()})
+        earlier = earlier.unionByName(arrivals)
+    assert collections.Counter((k, v[0], v[1]) for k, v in kept.items()) == full
