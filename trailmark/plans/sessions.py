@@ -1,4 +1,5 @@
-"""Session jobs over the typed click feed: sessionize, store, and report.
+"""Session jobs over the typed click feed: sessionize, store, report, and keep stored sessions
+current as new clicks arrive.
 
 Clicks with a null user or time are dropped; repeated rows are separate clicks unless a job says
 otherwise. Per user, clicks are ordered by ``click_ts`` then ``click_id``. See
