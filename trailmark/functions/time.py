@@ -45,14 +45,17 @@ def utc_date(ts: str | Column, dtype: DataType | None = None) -> Column:
 
 
 def utc_day_of_month(ts: str | Column, dtype: DataType | None = None) -> Column:
+    """Day of month (1-31) of the UTC date."""
     return F.dayofmonth(utc_date(ts, dtype))
 
 
 def utc_month(ts: str | Column, dtype: DataType | None = None) -> Column:
+    """Month (1-12) of the UTC date."""
     return F.month(utc_date(ts, dtype))
 
 
 def utc_year(ts: str | Column, dtype: DataType | None = None) -> Column:
+    """Year of the UTC date."""
     return F.year(utc_date(ts, dtype))
 
 

@@ -19,6 +19,7 @@ CRAWLER_USER = "u42"
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click feed table."""
     return read_table(spark, data_dir, "click_history")
 
 

@@ -17,6 +17,7 @@ KEY_COLUMNS = ["topic", "msg_partition", "msg_offset"]
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The landed message table."""
     return read_table(spark, data_dir, "messages")
 
 

@@ -17,6 +17,7 @@ HEADER = "Name,Age,Location"
 
 
 def people_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw people-export lines."""
     return read_table(spark, data_dir, "people_lines")
 
 

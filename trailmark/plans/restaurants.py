@@ -22,6 +22,7 @@ DOCUMENT_COLUMNS = ["restaurant_id", "address", "borough", "cuisine", "name"]
 
 
 def restaurants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nested restaurant records."""
     return read_table(spark, data_dir, "restaurants")
 
 

@@ -31,6 +31,7 @@ def sessions_of(df: DataFrame, rule: SessionRule = SessionRule(), active_col="ac
 
 
 def clicks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The click feed, with its five columns."""
     return read_table(spark, data_dir, "click_history").select(*CLICK_COLUMNS)
 
 
