@@ -271,3 +271,12 @@ def test_resessionize_random_loads(spark, clicks, chunk):
         states.update({(r.user_id, r._chunk): r for r in new_states.collect()})
         earlier = earlier.unionByName(arrivals)
     assert collections.Counter((k, v[0], v[1]) for k, v in kept.items()) == full
+
+
+def test_resessionizing_replaces_session_columns(spark):
+    rows = [("a", T0, 1), ("a", T0 + dt.timedelta(minutes=40), 2)]
+    first = sessionize(spark.createDataFrame(rows, SCHEMA), "user_id", "click_ts", ["click_id"])
+    again = sessionize(first, "user_id", "click_ts", ["click_id"], SessionRule.minutes(60, 120))
+    assert again.columns == ["user_id", "click_ts", "click_id", "session_id", "active_minutes"]
+    assert sorted((r.click_id, r.session_id, r.active_minutes) for r in again.collect()) == [
+        (1, "a-1", 0), (2, "a-1", 40)]

@@ -417,9 +417,9 @@ def _assign(clicks: DataFrame, states: DataFrame, columns: Sequence[str], user:
                              .when(first, F.col("_s_gap0")).otherwise(F.col("_gap")))
     if start_col:
         out = out.withColumn(start_col, F.col("_opens"))
-    keep = list(columns) + [session_col] + ([active_col] if active_col else []) \
-        + ([start_col] if start_col else [])
-    return out.select(*keep)
+    added = [session_col] + ([active_col] if active_col else []) + ([start_col] if start_col else [])
+    # Output columns replace input columns of the same name (re-sessionizing stored sessions).
+    return out.select(*[c for c in columns if c not in added], *added)
 
 
 STATE_COLUMNS = ["_chunk", "exit_total", "last_sec", "sessions_so_far"]
@@ -465,6 +465,8 @@ def sessionize_with_states(
     """``sessionize``, plus each (user, chunk)'s end state: ``exit_total`` (the session total at
     the chunk's last click), ``last_sec`` and ``sessions_so_far``. Stored with the sessions, the
     states let ``resessionize`` replay only the chunks that new clicks touch."""
+    added = {session_col, active_col, start_col} - {None}
+    df = df.drop(*[c for c in df.columns if c in added])
     clicks = _prepare(df, user, ts, chunk_seconds)
     states = _chain(_summaries(clicks.select(user, "_chunk", "_sec"), user, rule), user, rule)
     sessions = _assign(clicks, states, df.columns, user, ts, order_by, rule, session_col,
