@@ -33,11 +33,12 @@ LAST = (1 << 63) - 1
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 MIX = np.uint64(0xD6E8FEB86659FD93)
-#: ``deal``: hash of the string to meet by; ``whole``: hash of all bytes, with the number of windows in
-#: its low bits; ``place``: version of the text and first window.
-ROWS = "deal long, whole long, doc long, place long"
-SETTLED = "doc long, place long, windows int, repeated boolean"
-COUNT_BITS, SETTLED_BIT = 63, 64
+#: Packed, since as many rows are shuffled as there are stretches. ``meet`` has 48 bits of the hash of the
+#: string to meet by, then 16 of the hash of all bytes; ``rest`` has 25 more of these, whether the row is
+#: settled, the number of windows (6 bits) and the first window (32 bits).
+ROWS = "meet long, rest long, doc long, version long"
+SETTLED = "doc long, version long, first int, windows int, repeated boolean"
+SETTLED_BIT = 1 << 38
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -83,54 +84,65 @@ def stretches(data: np.ndarray, ends: np.ndarray, size: int, sample: int) -> tup
     return first, count, strings[at], whole
 
 
-def to_send(deal: np.ndarray, whole: np.ndarray, count: np.ndarray, doc: np.ndarray, place: np.ndarray) -> pa.RecordBatch:
+def firsts(*keys: np.ndarray) -> np.ndarray:
+    """True where any of the sorted keys differs from the row before."""
+    new = np.ones(len(keys[0]), bool)
+    new[1:] = np.any([k[1:] != k[:-1] for k in keys], axis=0)
+    return new
+
+
+def after_first(new: np.ndarray, doc: np.ndarray) -> np.ndarray:
+    """Which rows are of a later document than the first row of their group."""
+    return doc > doc[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))]
+
+
+def to_send(string: np.ndarray, whole: np.ndarray, count: np.ndarray, first: np.ndarray, doc: np.ndarray,
+            version: np.ndarray) -> pa.RecordBatch:
     """Rows for ``settle``. Those that an earlier document of this batch has are settled already, and
     dealt out at random."""
-    whole = whole & ~np.uint64(127) | count.astype(np.uint64)
-    order = np.lexsort((doc, whole, deal))
-    deal, whole, doc, place = deal[order], whole[order], doc[order], place[order]
-    new = np.ones(len(deal), bool)
-    new[1:] = (deal[1:] != deal[:-1]) | (whole[1:] != whole[:-1])
-    settled = doc > doc[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))] if len(doc) else new
-    deal = np.where(settled, mixed(place.view(np.uint64) + doc.view(np.uint64)), deal)
-    whole = whole | np.where(settled, SETTLED_BIT, 0).astype(np.uint64)
-    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (deal, whole, doc, place)],
-                                      names=["deal", "whole", "doc", "place"])
+    u = np.uint64
+    meet = string & ~u(0xFFFF) | whole >> u(48)
+    rest = (whole >> u(23) & u((1 << 25) - 1)) << u(39) | count.astype(u) << u(32) | first.astype(u)
+    order = np.lexsort((doc, rest >> u(32), meet))
+    meet, rest, doc, version = meet[order], rest[order], doc[order], version[order]
+    settled = after_first(firsts(meet, rest >> u(32)), doc)
+    meet = np.where(settled, mixed(rest + doc.view(u)), meet)
+    rest = rest | np.where(settled, SETTLED_BIT, 0).astype(u)
+    return pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in (meet, rest, doc, version)],
+                                      names=["meet", "rest", "doc", "version"])
 
 
 def settle(rows: DataFrame) -> DataFrame:
     """Which stretches an earlier document has, and which of the others must be looked at closely."""
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((4, 0), np.int64)
+        left = np.empty((4, 0), np.int64)
         for batch in batches:
-            both = np.concatenate([rest, [c.to_numpy() for c in batch.columns]], axis=1)
-            changes = np.flatnonzero(both[0] != both[0, -1])
+            both = np.concatenate([left, [c.to_numpy() for c in batch.columns]], axis=1)
+            changes = np.flatnonzero(both[0] >> 16 != both[0, -1:] >> 16)
             end = changes[-1] + 1 if len(changes) else 0  # the last string may go on in the next batch
             yield of_whole_groups(*both[:, :end])
-            rest = both[:, end:]
-        yield of_whole_groups(*rest)
-
-    def of_whole_groups(deal, whole, doc, place) -> pa.RecordBatch:
-        done = whole & SETTLED_BIT > 0
-        if len(deal):
-            new_string = np.diff(deal, prepend=deal[0]) != 0
-            new_string[0] = True
-            new = new_string | (np.diff(whole, prepend=whole[0]) != 0)
-            repeated = done | (doc > doc[np.maximum.accumulate(np.where(new, np.arange(len(new)), 0))])
-            string = np.cumsum(new_string) - 1
+            left = both[:, end:]
+        yield of_whole_groups(*left)
+
+    def of_whole_groups(meet, rest, doc, version) -> pa.RecordBatch:
+        repeated = rest & SETTLED_BIT > 0
+        wanted = repeated
+        if len(meet):
+            repeated = repeated | after_first(firsts(meet, rest >> 32), doc)
+            string = np.cumsum(firsts(meet >> 16)) - 1
             least, most = np.full(string[-1] + 1, LAST), np.full(string[-1] + 1, -LAST)
             np.minimum.at(least, string[~repeated], doc[~repeated])
             np.maximum.at(most, string[~repeated], doc[~repeated])
-            open_ = ~repeated & (most > least)[string]
-        else:
-            repeated = open_ = done
-        wanted = repeated | open_
+            wanted = repeated | (most > least)[string]
+        first, windows = rest & (1 << 32) - 1, rest >> 32 & 63
         return pa.RecordBatch.from_arrays(
-            [pa.array(doc[wanted]), pa.array(place[wanted]), pa.array((whole[wanted] & COUNT_BITS).astype(np.int32)), pa.array(repeated[wanted])],
-            names=["doc", "place", "windows", "repeated"])
+            [pa.array(doc[wanted]), pa.array(version[wanted]), pa.array(first[wanted].astype(np.int32)),
+             pa.array(windows[wanted].astype(np.int32)), pa.array(repeated[wanted])],
+            names=["doc", "version", "first", "windows", "repeated"])
 
-    return rows.repartition("deal").sortWithinPartitions("deal", "whole", "doc").mapInArrow(judge, SETTLED)
+    return (rows.repartition(F.shiftright("meet", 16)).sortWithinPartitions("meet", F.shiftright("rest", 32), "doc")
+            .mapInArrow(judge, SETTLED))
 
 
 def pieces(batch: pa.RecordBatch, size: int) -> Iterator[tuple[np.ndarray, ...]]:
@@ -166,9 +178,11 @@ def remove_repeated(df: DataFrame, size: int = 50, sample: int = 20, key: str =
     Null texts are empty. Keys are whole numbers; null comes after all others. Documents with equal keys
     don't affect each other, and equal rows all stay. Columns named like a result are replaced.
     ``sample`` is the length of the strings at anchors; ``size - sample`` must be below 63."""
-    if not 0 < size - sample < COUNT_BITS:
+    if not 0 < size - sample < 63:
         raise ValueError("the sampled string must be shorter than the window, by less than 63")
-    doc, version = F.coalesce(F.col(key).cast("long"), F.lit(LAST)), F.coalesce(F.crc32(F.col(text).cast("binary")), F.lit(0))
+    doc, version = F.coalesce(F.col(key).cast("long"), F.lit(LAST)), F.lit(0).cast("long")
+    if df.groupBy(doc.alias("doc")).count().where("count > 1").limit(1).count():
+        version = F.coalesce(F.crc32(F.col(text).cast("binary")), F.lit(0))  # tells texts of one key apart
     texts = df.select(doc.alias("doc"), version.alias("version"), F.col(text).cast("binary").alias("text"))
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -177,7 +191,7 @@ def remove_repeated(df: DataFrame, size: int = 50, sample: int = 20, key: str =
             found = []
             for data, ends, row, offset in pieces(batch, size):
                 first, count, string, whole = stretches(data, ends, size, sample)
-                found.append((string, whole, count, docs[row[first]], versions[row[first]] << 32 | offset[first]))
+                found.append((string, whole, count, offset[first], docs[row[first]], versions[row[first]]))
             if found:
                 yield to_send(*map(np.concatenate, zip(*found)))
 
@@ -195,13 +209,12 @@ def remove_repeated(df: DataFrame, size: int = 50, sample: int = 20, key: str =
                     own = own - low
                     hashes = Hashes(data[start + low:start + low + own.max() + size])
                     found.append((hashes.of(own, own + size), hashes.of(own, own + size // 2), np.ones_like(own),
-                                  np.full(len(own), docs[k]), versions[k] << 32 | own + low + start))
+                                  own + low + start, np.full(len(own), docs[k]), np.full(len(own), versions[k])))
             if found:
                 yield to_send(*map(np.concatenate, zip(*found)))
 
     def by_text(found: DataFrame) -> DataFrame:
-        place = F.struct(F.col("place").bitwiseAND((1 << 32) - 1).alias("first"), "windows")
-        return found.groupBy("doc", F.shiftrightunsigned("place", 32).alias("version")).agg(F.collect_list(place).alias("ranges"))
+        return found.groupBy("doc", "version").agg(F.collect_list(F.struct("first", "windows")).alias("ranges"))
 
     settled = stored(settle(texts.mapInArrow(sampled, ROWS)), "sampled_passages")
     close = texts.join(by_text(settled.where("NOT repeated")), ["doc", "version"]).dropDuplicates(["doc", "version"])
