@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.text import stored, with_fields
 
-PIECE = 4_000_000
+PIECE = 1_000_000
 PLACE_BITS = np.uint64((1 << 26) - 1)
 LAST = (1 << 63) - 1
 BASE = np.uint64(0x9E3779B97F4A7C15)
