@@ -7,7 +7,6 @@ import random
 import re
 
 import numpy as np
-import pyarrow as pa
 
 from trailmark.llm.fuzzy_lines import dedup_lines, edit_similarity, word_fingerprints
 
@@ -27,7 +26,8 @@ def test_edit_similarity_equals_longest_common_subsequence():
 
 def test_fingerprints():
     lists = [[], [5], [5, -1, 6], [], [1 << 62, 3]]
-    got = word_fingerprints(pa.array(lists, pa.list_(pa.int64()))).view(np.uint64).tolist()
+    flat = np.array([h for x in lists for h in x], np.int64)
+    got = word_fingerprints(flat, np.array(list(map(len, lists)))).view(np.uint64).tolist()
     for hashes, own in zip(lists, got):
         raw = [int.from_bytes((h & (1 << 64) - 1).to_bytes(8, "little"), "little") for h in hashes]
         assert own == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in raw) > len(raw))

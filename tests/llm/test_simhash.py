@@ -8,7 +8,7 @@ import numpy as np
 import xxhash
 
 from trailmark.llm.components import connected_components
-from trailmark.llm.simhash import group_near_duplicates, spanning_links
+from trailmark.llm.simhash import bit_sliced, group_near_duplicates, one_by_one, spanning_links
 
 
 def groups_of(n: int, linked) -> list[int]:
@@ -37,10 +37,11 @@ def test_spanning_links_connect_what_all_pairs_connect():
         values = [v & (1 << 64) - 1 for v in values]
         groups = sorted(rng.randrange(3) for _ in values)
         near = lambda i, j: groups[i] == groups[j] and (values[i] ^ values[j]).bit_count() <= radius
-        pairs = spanning_links(np.array(values, np.uint64), np.array(groups), radius)
-        assert all(near(i, j) for i, j in pairs)
-        known = set(pairs)
-        assert groups_of(300, near) == groups_of(300, lambda i, j: (j, i) in known)
+        for compare in (bit_sliced, one_by_one):
+            pairs = spanning_links(np.array(values, np.uint64), np.array(groups), radius, compare)
+            assert all(near(i, j) for i, j in pairs)
+            known = set(pairs)
+            assert groups_of(300, near) == groups_of(300, lambda i, j: (j, i) in known)
 
 
 def test_components_of_chains_stars_and_loops(spark):

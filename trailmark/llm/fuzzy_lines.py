@@ -1,6 +1,6 @@
 """Line dedup: of lines that are equal or nearly so, anywhere in the corpus, one occurrence stays.
 
-Lines are normalised (case, digits, punctuation and white space don't count) and equal ones reduced to
+Lines are normalised (case, ASCII digits and signs, and white space don't count) and equal ones reduced to
 one. Each distinct line gets a SimHash of its words. Fingerprints that agree in enough of their blocks
 meet; those within the radius are linked, and the two lines of a link are compared word by word. Links
 that hold make up connected groups, and of every group only the first occurrence, by document key and
@@ -13,33 +13,35 @@ groups, only hashes; the lines to compare are fetched afterwards.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import xxhash
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType
 
 from trailmark.llm.components import connected_components
-from trailmark.llm.simhash import fingerprint_links
+from trailmark.llm.simhash import fingerprint_links, one_by_one
 from trailmark.llm.text import stored
 
+NO_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
+REMEMBERED_WORDS = 500_000
 #: A table of up to so many hashes is sent to all executors; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
-def normal_words(line: Column) -> Column:
-    """The words of a line in lower case, with digits as 0 and without other signs."""
-    return F.array_remove(F.split(F.regexp_replace(F.lower(line), r"[0-9]+", "0"), r"[^\p{L}0]+"), "")
+def normal_words(line: str) -> list[bytes]:
+    """The words of a line in lower case; ASCII digits and signs divide them like white space."""
+    return line.lower().encode().translate(NO_LETTERS).split()
 
 
-def word_fingerprints(hashes: pa.ListArray) -> np.ndarray:
-    """A 64-bit SimHash for each list of word hashes, all lists at once; 0 for an empty list."""
-    out = np.zeros((len(hashes), 8), np.uint8)
-    ends = hashes.offsets.to_numpy()
-    flat = hashes.values.to_numpy(zero_copy_only=False)
-    there = np.flatnonzero(np.diff(ends))
+def word_fingerprints(flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """A 64-bit SimHash for each run of word hashes, all runs at once; 0 for an empty run."""
+    out = np.zeros((len(lengths), 8), np.uint8)
+    ends = np.cumsum([0, *lengths])
+    there = np.flatnonzero(lengths)
     for part in np.array_split(there, len(there) // 2000 + 1):  # bounds the memory for unpacked bits
         if len(part):
             first, last = ends[part[0]], ends[part[-1] + 1]
@@ -49,17 +51,13 @@ def word_fingerprints(hashes: pa.ListArray) -> np.ndarray:
     return out.view(np.int64).ravel()
 
 
-@F.arrow_udf(LongType())
-def fingerprint(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for batch in batches:
-        yield pa.array(word_fingerprints(batch), pa.int64())
-
-
-def edit_similarity(a: list[str], b: list[str], least: float) -> float:
+def edit_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
     """One minus the words to delete and insert, by the words of both; 0 if that is below ``least``.
 
     The number of edits is tried upwards, so that close lines are quick at any length."""
     total = len(a) + len(b)
+    if 2 * sum((Counter(a) & Counter(b)).values()) < least * total - 1e-9:
+        return 0.0  # too few words in common, in whatever order
     furthest = {1: 0}
     for edits in range(int((1 - least) * total + 1e-9) + 1):
         for diagonal in range(-edits, edits + 1, 2):
@@ -78,19 +76,43 @@ def edit_similarity(a: list[str], b: list[str], least: float) -> float:
 def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
     """A row for each line of at least ``min_words`` words: where it stands (``at``: key, version of the
     text, and line number), its hash and fingerprint. Null keys come last."""
-    lines = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"),
-                      F.posexplode(F.split(F.col(text), "\n")).alias("no", "line"))
-    lines = lines.select("key", "version", "no", F.transform(normal_words(F.col("line")), lambda w: F.xxhash64(w)).alias("words"))
-    lines = lines.where(F.size("words") >= min_words)
-    return lines.select(F.struct(F.col("key").isNull().alias("no_key"), "key", "version", "no").alias("at"),
-                        F.xxhash64("words").alias("hash"), fingerprint(F.col("words")).alias("fingerprint"))
+
+    @F.arrow_udf("array<struct<no:int,hash:long,fingerprint:long>>")
+    def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        known: dict[bytes, int] = {}
+        for batch in texts:
+            numbers, hashes, lengths, ends = [], [], [], [0]
+            flat = []
+            for value in batch:
+                for no, line in enumerate((value.as_py() or "").split("\n")):
+                    found = normal_words(line)
+                    if len(found) < min_words:
+                        continue
+                    if len(known) > REMEMBERED_WORDS:
+                        known.clear()
+                    for w in set(found).difference(known):
+                        known[w] = xxhash.xxh64_intdigest(w)
+                    flat.append(np.fromiter(map(known.__getitem__, found), np.uint64, len(found)))
+                    numbers.append(no)
+                    hashes.append(xxhash.xxh64_intdigest(b" ".join(found)))
+                    lengths.append(len(found))
+                ends.append(len(numbers))
+            prints = word_fingerprints(np.concatenate(flat), np.array(lengths)) if flat else np.empty(0, np.int64)
+            lines = pa.StructArray.from_arrays(
+                [pa.array(numbers, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(prints)],
+                names=["no", "hash", "fingerprint"])
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines)
+
+    lines = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), measured(F.col(text)).alias("lines"))
+    return (lines.select("key", "version", F.inline("lines"))
+            .select(F.struct(F.col("key").isNull().alias("no_key"), "key", "version", "no").alias("at"), "hash", "fingerprint"))
 
 
 def similar_lines(df: DataFrame, lines: DataFrame, key: str, text: str, radius: int, similarity: float) -> DataFrame:
     """Links (a, b) between the hashes of similar lines; ``lines`` has a row for each distinct one, with
     its first occurrence ``at``."""
     leaders = lines.groupBy("fingerprint").agg(F.min("hash").alias("leader"))
-    close = fingerprint_links(leaders, radius, blocks=5)
+    close = fingerprint_links(leaders, radius, blocks=5, compare=one_by_one)
     pairs = (close.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
              .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
              .unionByName(lines.join(leaders, "fingerprint").where("hash <> leader")
@@ -104,14 +126,14 @@ def similar_lines(df: DataFrame, lines: DataFrame, key: str, text: str, radius:
                         F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_version") == F.col("version")))
              .select("hash", F.get(F.split("text", "\n"), F.col("no")).alias("line"))
              .groupBy("hash").agg(F.min("line").alias("line")))
-    found = stored(found.select("hash", normal_words(F.col("line")).alias("words")), "compared_lines")
+    found = stored(found, "compared_lines")
 
     @F.arrow_udf("boolean")
     def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([edit_similarity(x, y, similarity) > 0 for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
+        return pa.array([edit_similarity(normal_words(x), normal_words(y), similarity) > 0 for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
 
-    return (pairs.join(found.toDF("a", "words_a"), "a").join(found.toDF("b", "words_b"), "b")
-            .where(alike("words_a", "words_b")).select("a", "b"))
+    return (pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b")
+            .where(alike("line_a", "line_b")).select("a", "b"))
 
 
 def dedup_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5, radius: int = 3,

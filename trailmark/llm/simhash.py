@@ -15,7 +15,7 @@ pairs is given up once all of them exceed the radius.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
@@ -81,53 +81,71 @@ def packed(bits: np.ndarray) -> np.ndarray:
     return np.ascontiguousarray(np.packbits(np.pad(bits, fill), axis=-1, bitorder="little")).view("<u8")
 
 
-def close_at(planes: np.ndarray, asked: np.ndarray, distance: int, radius: int) -> np.ndarray:
-    """Which of the ``asked`` positions (a word for 64 of them) differ in at most ``radius`` bits from
-    the value ``distance`` places on. Returns the positions."""
-    skip, shift = divmod(distance, 64)
-    block = np.flatnonzero(asked)
-    asked = asked[block]
+def bit_sliced(values: np.ndarray, radius: int) -> Callable[[np.ndarray, int], np.ndarray]:
+    """A function of sorted positions and a distance: those of the positions whose value differs in at
+    most ``radius`` bits from the value that many places on."""
+    planes = bit_planes(values)
     last = planes.shape[1] - 1
     levels = max(1, radius.bit_length())
     # The counters start so high that they overflow when the radius is exceeded.
     start = (1 << levels) - 1 - radius
-    counters = [np.full(len(block), (1 << 64) - 1 if start >> k & 1 else 0, np.uint64) for k in range(levels)]
-    for p, plane in enumerate(planes):
-        other = plane[np.minimum(block + skip, last)] >> np.uint64(shift)
-        if shift:
-            other = other | plane[np.minimum(block + skip + 1, last)] << np.uint64(64 - shift)
-        carry = plane[block] ^ other
-        for k in range(levels):
-            counters[k], carry = counters[k] ^ carry, counters[k] & carry
-        asked = asked & ~carry
-        if p % 8 == 7:
-            left = asked != 0
-            if not left.all():
-                block, asked, counters = block[left], asked[left], [c[left] for c in counters]
-            if not len(block):
-                return block
-    lane = np.unpackbits(asked.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
-    at, bit = np.nonzero(lane)
-    return block[at] * 64 + bit
-
-
-def spanning_links(values: np.ndarray, groups: np.ndarray, radius: int) -> list[tuple[int, int]]:
+
+    def close(positions: np.ndarray, distance: int) -> np.ndarray:
+        word = positions >> 6
+        first = np.flatnonzero(np.diff(word, prepend=-1))
+        block = word[first]
+        asked = np.bitwise_or.reduceat(np.uint64(1) << (positions & 63).astype(np.uint64), first)
+        skip, shift = divmod(distance, 64)
+        counters = [np.full(len(block), (1 << 64) - 1 if start >> k & 1 else 0, np.uint64) for k in range(levels)]
+        for p, plane in enumerate(planes):
+            other = plane[np.minimum(block + skip, last)] >> np.uint64(shift)
+            if shift:
+                other = other | plane[np.minimum(block + skip + 1, last)] << np.uint64(64 - shift)
+            carry = plane[block] ^ other
+            for k in range(levels):
+                counters[k], carry = counters[k] ^ carry, counters[k] & carry
+            asked = asked & ~carry
+            if p % 8 == 7:
+                left = asked != 0
+                if not left.all():
+                    block, asked, counters = block[left], asked[left], [c[left] for c in counters]
+                if not len(block):
+                    return block
+        lane = np.unpackbits(asked.view(np.uint8).reshape(-1, 8), axis=1, bitorder="little")
+        at, bit = np.nonzero(lane)
+        return block[at] * 64 + bit
+
+    return close
+
+
+def one_by_one(values: np.ndarray, radius: int) -> Callable[[np.ndarray, int], np.ndarray]:
+    """The same as ``bit_sliced``, by counting the bits of each pair; better where few positions are
+    asked for."""
+    return lambda positions, distance: positions[
+        np.bitwise_count(values[positions] ^ values[positions + distance]) <= radius]
+
+
+def spanning_links(values: np.ndarray, groups: np.ndarray, radius: int, compare=bit_sliced) -> list[tuple[int, int]]:
     """Enough pairs of positions to connect all values of a group that are linked, directly or not.
 
     ``groups`` is sorted. Each distance between positions is looked at for all groups together."""
     root = np.arange(len(values))
-    planes = bit_planes(values)
+    close = compare(values, radius)
     found = []
-    sizes = np.unique(groups, return_counts=True)[1]
 
     def top(x: int) -> int:
         while root[x] != x:
             x = root[x]
         return x
 
-    for distance in range(1, int(sizes.max(initial=0))):
-        same = (groups[distance:] == groups[:-distance]) & (root[distance:] != root[:-distance])
-        at = close_at(planes, packed(same.astype(np.uint8)), distance, radius)
+    distance, positions = 1, np.arange(len(values))
+    while True:
+        positions = positions[positions + distance < len(values)]
+        positions = positions[groups[positions] == groups[positions + distance]]
+        if not len(positions):
+            return found
+        asked = positions[root[positions] != root[positions + distance]]
+        at = close(asked, distance) if len(asked) else asked
         for i in at.tolist():
             a, b = top(i), top(i + distance)
             if a != b:
@@ -136,10 +154,10 @@ def spanning_links(values: np.ndarray, groups: np.ndarray, radius: int) -> list[
         if len(at):
             while (root[root] != root).any():
                 root = root[root]
-    return found
+        distance += 1
 
 
-def fingerprint_links(fingerprints: DataFrame, radius: int, blocks: int = BLOCKS) -> DataFrame:
+def fingerprint_links(fingerprints: DataFrame, radius: int, blocks: int = BLOCKS, compare=bit_sliced) -> DataFrame:
     """Links (a, b) that connect the distinct longs in column ``fingerprint`` wherever they differ in
     at most ``radius`` bits. Of a closely linked group only as many as connect it are returned. More
     blocks mean more rows to deal out and fewer comparisons."""
@@ -166,7 +184,7 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, blocks: int = BLOCKS
         group = np.cumsum(new)
         several = np.bincount(group, minlength=1)[group] > 1
         values = rows[several, 2]
-        pairs = np.array(spanning_links(values.view(np.uint64), group[several], radius), np.int64).reshape(-1, 2)
+        pairs = np.array(spanning_links(values.view(np.uint64), group[several], radius, compare), np.int64).reshape(-1, 2)
         return pa.RecordBatch.from_arrays([pa.array(values[pairs[:, 0]]), pa.array(values[pairs[:, 1]])],
                                           names=["a", "b"])
 
