@@ -26,7 +26,7 @@ from trailmark.llm.text import with_fields
 #: How the vocabulary's publishers divide a text before merging.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
 #: Distinct words that are gathered before the merges are replayed over them.
-VOCABULARY_WORDS = 400_000
+VOCABULARY_WORDS = 250_000
 
 
 def read_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -46,17 +46,17 @@ class MergeReplay:
     """Applies the merges of a rank table to many words together."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.bytes = np.array([ranks[bytes([b])] for b in range(256)])
+        self.bytes = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         pairs = {ranks[t[:k]] << 32 | ranks[t[k:]]: rank for t, rank in ranks.items()
                  for k in range(1, len(t)) if t[:k] in ranks and t[k:] in ranks}
         self.pairs = pairs
         self.keys = np.array(sorted(pairs), np.int64)
-        self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int64)
+        self.merged = np.array([pairs[k] for k in self.keys.tolist()], np.int32)
         self.end = max(ranks.values()) + 1
 
     def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The ids of the joined pairs; ``end`` where two tokens don't merge."""
-        keys = left << 32 | right
+        keys = left.astype(np.int64) << 32 | right
         at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
         return np.where(self.keys[at] == keys, self.merged[at], self.end)
 
@@ -70,17 +70,18 @@ class MergeReplay:
         lengths = np.array([len(w) for w in words], np.int64)
         tokens = self.bytes[np.frombuffer(b"".join(words), np.uint8)]
         n = len(tokens)
-        word = np.repeat(np.arange(len(words)), lengths)
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        word = np.repeat(np.arange(len(words), dtype=np.int32), lengths)
+        after, before = np.arange(1, n + 1, dtype=np.int32), np.arange(-1, n - 1, dtype=np.int32)
         ends = np.cumsum(lengths)[lengths > 0]
         after[ends - 1] = n  # position n stands for "none"
         before[ends - lengths[lengths > 0]] = n
-        tokens, after, before = (np.append(x, e) for x, e in ((tokens, -1), (after, n), (before, n)))
-        rank_at = np.full(n + 1, self.end)
+        tokens, after, before = (np.append(x, np.int32(e)) for x, e in ((tokens, -1), (after, n), (before, n)))
+        rank_at = np.full(n + 1, self.end, np.int32)
         inner = np.flatnonzero(after[:n] < n)
         rank_at[inner] = self.ranks_of(tokens[inner], tokens[inner + 1])
         where: list[list[np.ndarray | int]] = [[] for _ in range(self.end)]
-        order = np.argsort(rank_at[:n], kind="stable")
+        order = np.flatnonzero(rank_at[:n] < self.end).astype(np.int32)
+        order = order[np.argsort(rank_at[order], kind="stable")]
         present, first = np.unique(rank_at[order], return_index=True)
         first_places = {int(r): x for r, x in zip(present, np.split(order, first[1:]))}
         alone = np.zeros(len(words), bool)
