@@ -10,21 +10,22 @@ from conftest import data_dir
 from trailmark.operators import dedup
 from trailmark.plans import people
 
-# Made-up export lines for the test: a header, a repeated header mid-file, keys that differ by
-# case or a trailing space, a line without a comma, an empty line and an exact duplicate.
+# Made up for the test. The earliest line of a key is in the file that sorts last; locations hold
+# quoted commas and a fourth field, which must not matter; near-equal keys must stay apart.
 LINES = [
-    ("b.csv", 1, "Name,Age,Location"),
-    ("b.csv", 2, "Rajesh,21,London"),
-    ("b.csv", 3, "Name,Age,Location"),
-    ("b.csv", 4, "Rajesh,21,Gurgaon"),
-    ("a.csv", 1, "Name,Age,Location"),
-    ("a.csv", 2, "Rajesh ,21,Delhi"),
-    ("a.csv", 3, "rajesh,21,Pune"),
-    ("a.csv", 4, "Solo"),
-    ("a.csv", 5, ""),
-    ("a.csv", 6, "Rajesh,021,Leeds"),
-    ("a.csv", 7, "name,age,location"),
-    ("b.csv", 5, "Rajesh,21,London"),
+    ("west.csv", 1, "Name,Age,Location"),
+    ("west.csv", 2, '"Ilse,44,"Bergen, Norway"'),
+    ("west.csv", 3, 'Ilse,44,"Bergen, Norway"'),
+    ("west.csv", 4, "Name,Age,Location"),
+    ("west.csv", 5, "Ilse,44,Oslo,retired"),
+    ("west.csv", 6, 'Ilse,44,"Bergen, Norway"'),
+    ("east.csv", 1, "Name,Age,Location"),
+    ("east.csv", 2, ""),
+    ("east.csv", 3, "ILSE,44,Turku"),
+    ("east.csv", 4, "Ilse, 44,Turku"),
+    ("east.csv", 5, "Ilse,44.0,Tartu"),
+    ("east.csv", 6, "no commas here"),
+    ("east.csv", 7, "NAME,AGE,LOCATION"),
 ]
 SCHEMA = "src_file string, line_no long, line string"
 
@@ -37,9 +38,10 @@ def test_first_per_key_takes_earliest_line(spark):
     keyed = people.keyed_lines(frame(spark)).select("name", "age", "line", "src_file", "line_no")
     out = {(r.name, r.age): (r.src_file, r.line_no)
            for r in dedup.first_per_key(keyed, ["name", "age"], ["src_file", "line_no"]).collect()}
-    assert out == {("Rajesh", "21"): ("b.csv", 2), ("Rajesh ", "21"): ("a.csv", 2),
-                   ("rajesh", "21"): ("a.csv", 3), ("Solo", None): ("a.csv", 4),
-                   ("Rajesh", "021"): ("a.csv", 6), ("name", "age"): ("a.csv", 7)}
+    assert out == {('"Ilse', "44"): ("west.csv", 2), ("Ilse", "44"): ("west.csv", 3),
+                   ("ILSE", "44"): ("east.csv", 3), ("Ilse", " 44"): ("east.csv", 4),
+                   ("Ilse", "44.0"): ("east.csv", 5), ("no commas here", None): ("east.csv", 6),
+                   ("NAME", "AGE"): ("east.csv", 7)}
 
 
 def test_any_survivor_is_idempotent(spark):
@@ -57,8 +59,8 @@ def test_drop_lines_equal_to_first(spark):
     header = dedup.first_line(lines, "line", ["src_file", "line_no"])
     kept = {(r.src_file, r.line_no) for r in dedup.drop_lines_equal_to(lines, "line", header)
             .collect()}
-    assert ("a.csv", 1) not in kept and ("b.csv", 3) not in kept
-    assert ("a.csv", 5) in kept and ("a.csv", 7) in kept
+    assert ("east.csv", 1) not in kept and ("west.csv", 4) not in kept
+    assert ("east.csv", 2) in kept and ("east.csv", 7) in kept
     assert len(kept) == len(LINES) - 3
 
 

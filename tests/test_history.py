@@ -32,7 +32,7 @@ def test_ties_share_rank_and_cross_chunks(spark):
     prev = {r.click_id: r.prev_click_ts
             for r in with_previous_click(df, "user_id", "click_ts", ["click_id"]).collect()}
     assert prev[1] is None and prev[4] is None
-    assert prev[2] == prev[1] or prev[2] is not None
+    assert prev[2].replace(tzinfo=None) == at(0).replace(tzinfo=None)
     assert prev[6].replace(tzinfo=None) == at(3).replace(tzinfo=None)
     third = {r.click_id for r in nth_click(df, "user_id", "click_ts", ["click_id"], 3).collect()}
     assert third == {3}

@@ -59,19 +59,18 @@ def test_boundary_cases(spark, chunk_seconds):
         assert actives(result) == act, name
 
 
-def test_small_click_log(spark):
-    # A small click log of two users, made up for the test, with the expected sessions.
-    rows = [("u1", "2018-01-01 11:00:00"), ("u1", "2018-01-01 12:10:00"),
-            ("u1", "2018-01-01 13:00:00"), ("u1", "2018-01-01 13:50:00"),
-            ("u1", "2018-01-01 14:40:00"), ("u1", "2018-01-01 15:30:00"),
-            ("u1", "2018-01-01 16:20:00"), ("u1", "2018-01-01 16:50:00"),
-            ("u2", "2018-01-01 11:00:00"), ("u2", "2018-01-02 11:00:00")]
-    data = [(u, dt.datetime.fromisoformat(t).replace(tzinfo=dt.timezone.utc), i)
-            for i, (u, t) in enumerate(rows)]
+def test_cap_decides_before_gap_and_sessions_cross_midnight(spark):
+    # Made up for the test. The reader never pauses for over 30 minutes until the end, so only the
+    # cap can end the first session: at 120 minutes exactly it still holds, one minute later not.
+    reader = [0, 25, 50, 75, 100, 120, 121, 152]
+    night_owl = [945, 975, 1006]  # 23:45, 00:15 and 00:46
+    data = [(user, T0 + dt.timedelta(minutes=m), 100 * k + i)
+            for k, (user, minutes) in enumerate([("reader", reader), ("night owl", night_owl)])
+            for i, m in enumerate(minutes)]
     result = run(spark, data)
     assert [sid for _, sid, _, _ in result] == [
-        "u1-1", "u1-2", "u1-3", "u1-4", "u1-5", "u1-6", "u1-7", "u1-7", "u2-1", "u2-2"]
-    assert actives(result) == [0, 0, 0, 0, 0, 0, 0, 30, 0, 0]
+        *["reader-1"] * 6, "reader-2", "reader-3", "night owl-1", "night owl-1", "night owl-2"]
+    assert actives(result) == [0, 25, 25, 25, 25, 20, 0, 0, 0, 30, 0]
 
 
 def test_nulls_dropped_and_columns_kept(spark):

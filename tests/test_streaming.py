@@ -85,6 +85,25 @@ def test_json_stream_with_restart(spark):
     assert got == collections.Counter(canonical(d) for d in expected_docs())
 
 
+def test_batches_without_any_field_do_not_stop_the_stream(spark):
+    """Batches of only malformed payloads, only empty objects or only empty arrays (made up for the
+    test) are stored like others, and so is what comes after them."""
+    root = tempfile.mkdtemp()
+    landing = os.path.join(root, "landing")
+    batches = [[("{broken",), ('{"a":1} and more',), ('{"a":1}{"b":2}',), ("[null]",)], [("{}",), ("[{}, {}]",)],
+               [("[]",)], [('{"a": 1}',)]]
+    sink = DocumentStore("json", os.path.join(root, "sink"))
+    for k, rows in enumerate(batches):
+        land(spark, landing, k, rows, 10 * k)
+        q = ingest_json_stream(read_landed_messages(spark, f"{landing}/*"), sink, os.path.join(root, "ckpt"),
+                               os.path.join(root, "stage"), available_now=True)
+        q.awaitTermination(120)
+        assert q.exception() is None
+    schema = "a long, _corrupt_record string"
+    got = collections.Counter((r.a, r._corrupt_record) for r in sink.read(spark, schema).collect())
+    assert got == collections.Counter({**{(None, v): 1 for (v,) in batches[0]}, (None, None): 3, (1, None): 1})
+
+
 def test_restaurant_stream_declared_shape(spark):
     root = tempfile.mkdtemp()
     landing = os.path.join(root, "landing")

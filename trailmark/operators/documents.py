@@ -63,6 +63,17 @@ def is_blank(value: str | Column) -> Column:
     return c.isNull() | (F.trim(c, F.lit(" \t\r\n\f\u000b")) == "")
 
 
+def is_one_json_value(value: str | Column) -> Column:
+    """True when the whole text is one JSON value, with nothing after it.
+
+    The JSON parser stops after the first value. As an element of a longer array, a text with more
+    after its value leaves the array broken or with too many elements.
+    """
+    c = F.col(value) if isinstance(value, str) else value
+    elements = F.from_json(F.concat(F.lit("["), c, F.lit(',"end"]')), "array<string>", _JSON_OPTIONS)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == "end"), F.lit(False))
+
+
 def is_json_document(value: str | Column) -> Column:
     """True when the text is one JSON object or one array of objects (single quotes allowed).
 
@@ -72,9 +83,10 @@ def is_json_document(value: str | Column) -> Column:
     lead = F.substring(F.ltrim(c, F.lit(" \t\r\n\f\u000b")), 1, 1)
     as_object = F.from_json(c, "map<string,string>", _JSON_OPTIONS)
     as_array = F.from_json(c, "array<map<string,string>>", _JSON_OPTIONS)
-    return (F.when(lead == "{", as_object.isNotNull())
-            .when(lead == "[", as_array.isNotNull())
-            .otherwise(F.lit(False)))
+    return is_one_json_value(c) & (
+        F.when(lead == "{", as_object.isNotNull())
+        .when(lead == "[", as_array.isNotNull() & ~F.exists(as_array, lambda x: x.isNull()))
+        .otherwise(F.lit(False)))
 
 
 def corrupt_messages(messages: DataFrame, value: str = "value") -> DataFrame:
@@ -91,7 +103,7 @@ def parse_restaurants(messages: DataFrame, value: str = "value",
     ignored, a number where text is expected becomes its JSON text, integer coords become doubles.
     """
     docs = F.from_json(F.col(value), ArrayType(RESTAURANT_TYPE), _JSON_OPTIONS)
-    exploded = (messages.where(~is_blank(value))
+    exploded = (messages.where(~is_blank(value) & is_one_json_value(value))
                 .select(*keep, F.posexplode(docs).alias("element", "_doc")))
     d = F.col("_doc")
     has_any = (d.getField("address").isNotNull() | d.getField("borough").isNotNull()

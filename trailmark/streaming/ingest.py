@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailmark.operators.documents import is_blank, parse_restaurants
-from trailmark.sources.documents import DocumentStore
+from trailmark.operators.documents import is_blank, is_json_document, parse_restaurants
+from trailmark.sources.documents import UNREADABLE_DOCUMENT, DocumentStore
 
 # Separator between staged payloads. Raw control characters are not valid inside JSON text, so
 # a payload cannot contain it unless it is corrupt anyway; payloads may contain line breaks.
@@ -25,15 +25,25 @@ TRIGGER_SECONDS = 2
 def infer_documents(values: DataFrame, value: str, staging: str) -> DataFrame:
     """Parse a set of JSON payloads as one batch of documents with one inferred schema.
 
-    The payloads are staged as text separated by RECORD_SEPARATOR and read back with Spark's JSON
-    reader, which infers the schema over all of them: objects give one document, arrays one per
-    element, anything else a document holding only ``_corrupt_record``. Everything stays in the
-    JVM; the staging folder is below the shared checkpoint folder.
+    An object gives one document and an array of objects one per element; anything else, also text
+    after the first value, gives a document holding only ``_corrupt_record``. The sound payloads are
+    staged as text separated by RECORD_SEPARATOR and read back with Spark's JSON reader, which infers
+    the schema over all of them. Everything stays in the JVM; the staging folder is below the shared
+    checkpoint folder.
     """
-    (values.select(F.col(value).alias("value")).write.mode("overwrite")
-     .option("lineSep", RECORD_SEPARATOR).text(staging))
-    return (values.sparkSession.read.option("lineSep", RECORD_SEPARATOR)
-            .option("allowSingleQuotes", "true").option("mode", "PERMISSIVE").json(staging))
+    texts = values.select(F.col(value).alias("value"), is_json_document(value).alias("sound"))
+    corrupt = texts.where("NOT sound").select(F.col("value").alias("_corrupt_record"))
+    sound = texts.where("sound").select("value")
+    sound.write.mode("overwrite").option("lineSep", RECORD_SEPARATOR).text(staging)
+    docs = (values.sparkSession.read.option("lineSep", RECORD_SEPARATOR)
+            .option("allowSingleQuotes", "true").option("mode", "PERMISSIVE")
+            .option("columnNameOfCorruptRecord", UNREADABLE_DOCUMENT).json(staging))
+    if not docs.columns:
+        # Only documents without fields, or none: the reader has no column to hold them.
+        elements = F.from_json("value", "array<struct<none:string>>", {"allowSingleQuotes": "true"})
+        docs = sound.select(F.explode(elements)).select(F.lit(None).cast("string").alias("_corrupt_record"))
+    every = docs.unionByName(corrupt, allowMissingColumns=True)
+    return every.select(*[F.col(f"`{c}`") for c in sorted(every.columns)])
 
 
 def payloads(messages: DataFrame, value: str = "value") -> DataFrame:
