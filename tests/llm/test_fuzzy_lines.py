@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from trailmark.llm.fuzzy_lines import dedup_lines, edit_similarity, word_fingerprints
+from trailmark.llm.fuzzy_lines import dedup_lines, edit_similarity, measured_lines, normal_words, word_fingerprints
 
 
 def test_edit_similarity_equals_longest_common_subsequence():
@@ -64,3 +64,20 @@ def test_one_occurrence_of_alike_lines_stays(spark):
                 w = re.sub(r"[^a-z]+", " ", x.lower()).split()
                 assert any(difflib.SequenceMatcher(None, w, p, autojunk=False).ratio() > 0.9 for p in plain)
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_lines_are_measured_alike_in_any_company():
+    rng = random.Random(3)
+    lines = ["", "one two", "It's 5 o'clock, don't  go!", "\tÉté À Łódź\x00 und ΣΑΣ", "x" * 3000, "a b " * 700, "b a " * 700]
+    lines += [" ".join(rng.choices(["ab", "abc", "b", "ß", "中文"], k=rng.randrange(9))) for _ in range(200)]
+    texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 6))) for _ in range(100)] + ["", "\n\n"]
+    want, got, known = [], [], {}
+    for k, text in enumerate(texts):
+        want += [(k, no, tuple(w)) for no, line in enumerate(text.split("\n")) if len(w := normal_words(line)) >= 2]
+    together = list(zip(*(x.tolist() for x in measured_lines(texts, 2))))
+    for k, text in enumerate(texts):
+        got += [(k, *x[1:]) for x in zip(*(x.tolist() for x in measured_lines([text], 2)))]
+    assert got == together and [x[:2] for x in got] == [x[:2] for x in want]
+    for (_, _, words), (_, _, whole, fingerprint) in zip(want, got):
+        assert known.setdefault(words, (whole, fingerprint)) == (whole, fingerprint)
+    assert len({whole for whole, _ in known.values()}) == len(known)

@@ -18,7 +18,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +26,10 @@ from trailmark.llm.simhash import fingerprint_links, one_by_one
 from trailmark.llm.text import stored
 
 NO_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
-REMEMBERED_WORDS = 500_000
+#: Texts are hashed in pieces of about so many characters.
+PIECE = 1 << 17
+#: An odd number whose powers weigh the bytes of a word.
+BASE = 0x9E3779B97F4A7C15
 #: A table of up to so many hashes is sent to all executors; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
@@ -37,18 +39,69 @@ def normal_words(line: str) -> list[bytes]:
     return line.lower().encode().translate(NO_LETTERS).split()
 
 
+def mixed(hashes: np.ndarray) -> np.ndarray:
+    """Unsigned hashes with every bit dependent on all bits of the input."""
+    for factor in (0xFF51AFD7ED558CCD, 0xC4CEB9FE1A85EC53):
+        hashes = (hashes ^ hashes >> np.uint64(33)) * np.uint64(factor)
+    return hashes ^ hashes >> np.uint64(33)
+
+
+def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where the words of a text start, and their hashes. Only spaces divide words.
+
+    A word's hash comes from the polynomial of its bytes. All are read off one pass over the text, which
+    is done in pieces to bound the memory."""
+    starts, hashes, at = [np.empty(0, np.int64)], [np.empty(0, np.uint64)], 0
+    while at < len(text):
+        end = text.find(b" ", at + PIECE) + 1 or len(text)
+        letters = np.frombuffer(text, np.uint8, end - at, at) - np.uint8(32)
+        first = np.flatnonzero((letters != 0) & (np.concatenate([[0], letters[:-1]]) == 0))
+        if len(first):
+            powers = np.cumprod(np.full(len(letters), BASE, np.uint64))
+            inverse = np.cumprod(np.full(len(letters), pow(BASE, -1, 1 << 64), np.uint64))
+            hashes.append(mixed(np.add.reduceat(letters * powers, first) * inverse[first]))
+            starts.append(first + at)
+        at = end
+    return np.concatenate(starts), np.concatenate(hashes)
+
+
 def word_fingerprints(flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit SimHash for each run of word hashes, all runs at once; 0 for an empty run."""
-    out = np.zeros((len(lengths), 8), np.uint8)
-    ends = np.cumsum([0, *lengths])
+    """A 64-bit SimHash for each run of word hashes, all runs at once; 0 for an empty run.
+
+    The bits are counted eight at a time, one in each byte of a long, for up to 255 words."""
+    out = np.zeros(len(lengths), np.int64)
     there = np.flatnonzero(lengths)
-    for part in np.array_split(there, len(there) // 2000 + 1):  # bounds the memory for unpacked bits
-        if len(part):
-            first, last = ends[part[0]], ends[part[-1] + 1]
-            bits = np.unpackbits(flat[first:last].view(np.uint8).reshape(-1, 8), axis=1)
-            ones = np.add.reduceat(bits, ends[part] - first, axis=0, dtype=np.int32)
-            out[part] = np.packbits(2 * ones > (ends[part + 1] - ends[part])[:, None], axis=1)
-    return out.view(np.int64).ravel()
+    if len(there):
+        lengths = lengths[there]
+        first = np.cumsum(lengths) - lengths
+        part = np.flatnonzero((np.arange(len(flat)) - np.repeat(first, lengths)) % 255 == 0)
+        flat = flat.view(np.uint64)
+        counts = np.stack([np.add.reduceat(flat >> np.uint64(k) & np.uint64(0x0101010101010101), part)
+                           for k in range(8)], axis=1).view(np.uint8)
+        ones = np.add.reduceat(counts, np.searchsorted(part, first), axis=0, dtype=np.int32)
+        bits = (2 * ones > lengths[:, None]).reshape(-1, 8, 8).transpose(0, 2, 1).reshape(-1, 64)
+        out[there] = np.packbits(bits, axis=1, bitorder="little").view(np.int64).ravel()
+    return out
+
+
+def measured_lines(texts: list[str], min_words: int) -> tuple[np.ndarray, ...]:
+    """The lines of at least ``min_words`` words in some texts: the number of the text and of the line in
+    it, the line's hash, and its fingerprint."""
+    raw = "\n".join(texts).lower().encode()
+    breaks = np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)
+    starts, hashes = word_hashes(raw.translate(NO_LETTERS))
+    lengths = np.diff(np.searchsorted(starts, breaks), prepend=0, append=len(starts))
+    in_text = np.array([t.count("\n") + 1 for t in texts])
+    of_text = np.repeat(np.arange(len(texts)), in_text)
+    number = np.arange(len(lengths)) - np.repeat(np.cumsum(in_text) - in_text, in_text)
+    chosen = lengths >= max(min_words, 1)
+    hashes, lengths = hashes[np.repeat(chosen, lengths)], lengths[chosen]
+    if not len(lengths):
+        return (np.empty(0, np.int64),) * 4
+    first = np.cumsum(lengths) - lengths
+    place = (np.arange(len(hashes)) - np.repeat(first, lengths)).astype(np.uint64)
+    whole = np.add.reduceat(mixed(hashes + (place + np.uint64(1)) * np.uint64(BASE)), first)
+    return of_text[chosen], number[chosen], whole.view(np.int64), word_fingerprints(hashes, lengths)
 
 
 def edit_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
@@ -79,28 +132,19 @@ def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> Data
 
     @F.arrow_udf("array<struct<no:int,hash:long,fingerprint:long>>")
     def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        known: dict[bytes, int] = {}
         for batch in texts:
-            numbers, hashes, lengths, ends = [], [], [], [0]
-            flat = []
-            for value in batch:
-                for no, line in enumerate((value.as_py() or "").split("\n")):
-                    found = normal_words(line)
-                    if len(found) < min_words:
-                        continue
-                    if len(known) > REMEMBERED_WORDS:
-                        known.clear()
-                    for w in set(found).difference(known):
-                        known[w] = xxhash.xxh64_intdigest(w)
-                    flat.append(np.fromiter(map(known.__getitem__, found), np.uint64, len(found)))
-                    numbers.append(no)
-                    hashes.append(xxhash.xxh64_intdigest(b" ".join(found)))
-                    lengths.append(len(found))
-                ends.append(len(numbers))
-            prints = word_fingerprints(np.concatenate(flat), np.array(lengths)) if flat else np.empty(0, np.int64)
-            lines = pa.StructArray.from_arrays(
-                [pa.array(numbers, pa.int32()), pa.array(np.array(hashes, np.uint64).view(np.int64)), pa.array(prints)],
-                names=["no", "hash", "fingerprint"])
+            found, group, size, first = [], [], 0, 0
+            for k, value in enumerate(batch):
+                group.append(value.as_py() or "")
+                size += len(group[-1])
+                if size > PIECE or k == len(batch) - 1:
+                    of_text, *figures = measured_lines(group, min_words)
+                    found.append((of_text + first, *figures))
+                    group, size, first = [], 0, k + 1
+            of_text, number, whole, prints = map(np.concatenate, zip(*found)) if found else [np.empty(0, np.int64)] * 4
+            ends = np.searchsorted(of_text, np.arange(len(batch) + 1))
+            lines = pa.StructArray.from_arrays([pa.array(number, pa.int32()), pa.array(whole), pa.array(prints)],
+                                               names=["no", "hash", "fingerprint"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines)
 
     lines = df.select(F.col(key).alias("key"), F.xxhash64(text).alias("version"), measured(F.col(text)).alias("lines"))
@@ -157,10 +201,9 @@ def dedup_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_word
     rows = df.select(F.struct(*others, F.lit(0).alias("n_removed_lines")).alias("row"), F.col(key).alias("own_key"), F.col(text).alias("own_text"))
     joined = rows.join(removed, F.col("own_key").eqNullSafe(F.col("of_key"))
                        & (F.xxhash64("own_text") == F.col("of_version")), "left")
-    lines = F.split("own_text", "\n")
-    kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_nos"))
-    left = F.array_join(F.transform(kept, lambda i: F.get(F.col("own_lines"), i)), "\n")
-    joined = joined.withColumn("own_lines", lines)
+    # A lambda variable holds the lines, so that a text is split once and not again for every line.
+    left = F.transform(F.array(F.split("own_text", "\n")), lambda lines: F.array_join(F.transform(
+        F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("removed_nos")), lambda i: F.get(lines, i)), "\n"))[0]
     new = {text.lower(): F.when(F.col("removed_nos").isNull(), F.col("own_text")).otherwise(left)}
     columns = [new.get(c.lower(), F.col("row")[c]).alias(c) for c in df.columns if c.lower() != "n_removed_lines"]
     return joined.select(*columns, F.coalesce(F.size("removed_nos"), F.lit(0)).alias("n_removed_lines"))

@@ -188,7 +188,8 @@ def fingerprint_links(fingerprints: DataFrame, radius: int, blocks: int = BLOCKS
         return pa.RecordBatch.from_arrays([pa.array(values[pairs[:, 0]]), pa.array(values[pairs[:, 1]])],
                                           names=["a", "b"])
 
-    return (dealt.repartition("choice", "shared").sortWithinPartitions("choice", "shared")
+    # Sorted by the shared bits first: they decide nearly every comparison of two rows.
+    return (dealt.repartition("choice", "shared").sortWithinPartitions("shared", "choice")
             .mapInArrow(links, "a long, b long"))
 
 
