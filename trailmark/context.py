@@ -2,7 +2,7 @@
 
 Every job that writes (landed files, session tables, document collections, stream checkpoints)
 writes below the cluster's checkpoint folder, which on a cluster is shared storage. The folder is
-read from the session; only when none is configured is one chosen under the warehouse folder.
+read from the session; only a local session without one gets a folder under its warehouse folder.
 Each run takes a fresh sub-folder and fresh table names, so concurrent or repeated runs never
 collide and nothing has to be deleted first.
 """
@@ -21,6 +21,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         sc.setCheckpointDir(root)
