@@ -8,7 +8,7 @@ import re
 
 import numpy as np
 
-from trailmark.llm.fuzzy_lines import dedup_lines, edit_similarity, measured_lines, normal_words, word_fingerprints
+from trailmark.llm.fuzzy_lines import RADIUS, dedup_lines, differences, edit_similarity, least_hashes, measured_lines, normal_words
 
 
 def test_edit_similarity_equals_longest_common_subsequence():
@@ -24,13 +24,16 @@ def test_edit_similarity_equals_longest_common_subsequence():
         assert abs(edit_similarity(a, b, 0.3) - (ratio if ratio >= 0.3 - 1e-9 else 0)) < 1e-9
 
 
-def test_fingerprints():
-    lists = [[], [5], [5, -1, 6], [], [1 << 62, 3]]
-    flat = np.array([h for x in lists for h in x], np.int64)
-    got = word_fingerprints(flat, np.array(list(map(len, lists)))).view(np.uint64).tolist()
-    for hashes, own in zip(lists, got):
-        raw = [int.from_bytes((h & (1 << 64) - 1).to_bytes(8, "little"), "little") for h in hashes]
-        assert own == sum(1 << b for b in range(64) if 2 * sum(h >> b & 1 for h in raw) > len(raw))
+def test_keys_and_fingerprints_follow_the_common_words():
+    rng = np.random.default_rng(4)
+    a = rng.integers(-1 << 63, (1 << 63) - 1, (3000, 30))
+    b = a.copy()
+    b[:, :6] = b[:, :1] + 1  # one word six times
+    (keys_a, prints_a), (keys_b, prints_b) = (least_hashes(x.ravel(), np.full(3000, 30)) for x in (a, rng.permuted(b, axis=1)))
+    shared = (np.ascontiguousarray(keys_a).view(np.int32) == np.ascontiguousarray(keys_b).view(np.int32)).any(axis=1)
+    assert shared.mean() > 0.95 and (shared & (differences(prints_a, prints_b) <= RADIUS)).mean() > 0.95
+    assert (differences(prints_a[1:], prints_b[:-1]) > RADIUS).all()
+    assert (differences(prints_a, least_hashes(rng.permuted(a, axis=1).ravel(), np.full(3000, 30))[1]) == 0).all()
 
 
 def test_one_occurrence_of_alike_lines_stays(spark):
@@ -66,6 +69,21 @@ def test_one_occurrence_of_alike_lines_stays(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_near_copies_are_found_at_any_length(spark):
+    rng = random.Random(5)
+    vocabulary = ["".join(rng.choices("abcdefghijklm", k=6)) for _ in range(3000)]
+    docs = []
+    for k in range(600):
+        line = rng.choices(vocabulary, k=rng.randrange(10, 41))
+        docs.append((k, " ".join(line)))
+        for at in rng.sample(range(len(line)), rng.choice([1, len(line) // 10, len(line) // 5])):
+            line[at] = "other"
+        docs.append((1000 + k, " ".join(line)))
+    left = [r.doc_id for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect() if r.text]
+    assert set(range(600)) <= set(left)
+    assert len(left) < 600 + 0.03 * 600
+
+
 def test_lines_are_measured_alike_in_any_company():
     rng = random.Random(3)
     lines = ["", "one two", "It's 5 o'clock, don't  go!", "\tÉté À Łódź\x00 und ΣΑΣ", "x" * 3000, "a b " * 700, "b a " * 700]

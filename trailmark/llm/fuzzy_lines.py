@@ -1,14 +1,14 @@
 """Line dedup: of lines that are equal or nearly so, anywhere in the corpus, one occurrence stays.
 
 Lines are normalised (case, ASCII digits and signs, and white space don't count) and equal ones reduced to
-one. Each distinct line gets a SimHash of its words. Fingerprints that agree in enough of their blocks
-meet; those within the radius are linked, and the two lines of a link are compared word by word. Links
-that hold make up connected groups, and of every group only the first occurrence, by document key and
-line number, is kept.
-
-Of a group of many close lines, not all pairs are compared but enough to connect it: a line joins a
-group by way of the line that its fingerprint was linked with. Texts are never shuffled to find the
-groups, only hashes; the lines to compare are fetched afterwards.
+one. Each distinct line gets a fingerprint of its words and several keys, of which lines with most words
+in common share some. Lines with a common key meet; those with close fingerprints are linked, and the two
+lines of a link are compared word by word. Links that hold make up connected groups, and of every group
+only the first occurrence, by document key and line number, is kept.
+
+Where many close lines meet, not all pairs are compared: a line is linked with a few others for each of
+its keys, with different ones each time. Texts are never shuffled to find the groups, only hashes; the
+lines to compare are fetched afterwards.
 """
 
 from __future__ import annotations
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trailmark.llm.components import connected_components
-from trailmark.llm.simhash import fingerprint_links, one_by_one
 from trailmark.llm.text import stored
 
 NO_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
@@ -32,6 +31,16 @@ PIECE = 1 << 17
 BASE = 0x9E3779B97F4A7C15
 #: A table of up to so many hashes is sent to all executors; a larger one is joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
+#: Keys of a line, and hash functions in each. Of two lines with an edit similarity of 0.8, at least two
+#: thirds of all words are common, so they share a key with a probability of 1 - (1 - (2/3)^4)^16 = 97 %.
+BANDS, IN_BAND = 16, 4
+#: Longs of a fingerprint with its keys.
+PRINT = 3 + BANDS // 2
+#: Fingerprints of lines to compare differ in at most so many of their 64 places. With a fifth of the words
+#: replaced, 19 are expected.
+RADIUS = 28
+#: So often a line is linked among those that share one of its keys.
+LINKS = 3
 
 
 def normal_words(line: str) -> list[bytes]:
@@ -65,28 +74,41 @@ def word_hashes(text: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(starts), np.concatenate(hashes)
 
 
-def word_fingerprints(flat: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """A 64-bit SimHash for each run of word hashes, all runs at once; 0 for an empty run.
+def least_hashes(flat: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For each run of word hashes, none empty: ``BANDS`` keys, two to a long, and a fingerprint of three longs.
 
-    The bits are counted eight at a time, one in each byte of a long, for up to 255 words."""
-    out = np.zeros(len(lengths), np.int64)
-    there = np.flatnonzero(lengths)
-    if len(there):
-        lengths = lengths[there]
-        first = np.cumsum(lengths) - lengths
-        part = np.flatnonzero((np.arange(len(flat)) - np.repeat(first, lengths)) % 255 == 0)
-        flat = flat.view(np.uint64)
-        counts = np.stack([np.add.reduceat(flat >> np.uint64(k) & np.uint64(0x0101010101010101), part)
-                           for k in range(8)], axis=1).view(np.uint8)
-        ones = np.add.reduceat(counts, np.searchsorted(part, first), axis=0, dtype=np.int32)
-        bits = (2 * ones > lengths[:, None]).reshape(-1, 8, 8).transpose(0, 2, 1).reshape(-1, 64)
-        out[there] = np.packbits(bits, axis=1, bitorder="little").view(np.int64).ravel()
-    return out
+    Both come from the least values of the run's words under 64 hash functions. Two runs agree in one with
+    the share of their words that are common, in whatever order; a word's repeats count as further words.
+    A key joins ``IN_BAND`` of these values, the fingerprint has
+    three bits of each, one in each long."""
+    first = np.cumsum(lengths) - lengths
+    flat = flat.view(np.uint64)
+    own = flat ^ np.repeat(mixed(np.arange(len(lengths), dtype=np.uint64)), lengths)
+    order = np.argsort(own, kind="stable")
+    place = np.arange(len(own))
+    new = np.diff(own[order], prepend=~own[order[:1]]) != 0
+    repeat = np.empty(len(own), np.uint64)
+    repeat[order] = place - np.maximum.accumulate(np.where(new, place, 0))
+    words = (mixed(flat + repeat * np.uint64(BASE)) >> np.uint64(32)).astype(np.uint32)
+    keys = np.zeros((BANDS, len(lengths)), np.uint64)
+    prints = np.zeros((3, len(lengths)), np.uint64)
+    for k, factor in enumerate(mixed(np.arange(1, BANDS * IN_BAND + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)):
+        least = np.minimum.reduceat(words * factor, first).astype(np.uint64)
+        band = k // IN_BAND
+        keys[band] = mixed(keys[band] + least + np.uint64(band + 1))
+        for bit in range(3):
+            prints[bit] |= (least >> np.uint64(10 + bit) & np.uint64(1)) << np.uint64(k)
+    return (keys[::2] << np.uint64(32) | keys[1::2] & np.uint64(0xFFFFFFFF)).T.view(np.int64), prints.T.view(np.int64)
+
+
+def differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """In how many of 64 places the fingerprints in the rows of ``a`` and ``b`` differ."""
+    return np.bitwise_count(np.bitwise_or.reduce(a ^ b, axis=1).view(np.uint64))
 
 
 def measured_lines(texts: list[str], min_words: int) -> tuple[np.ndarray, ...]:
     """The lines of at least ``min_words`` words in some texts: the number of the text and of the line in
-    it, the line's hash, and its fingerprint."""
+    it, the line's hash, and its fingerprint with its keys."""
     raw = "\n".join(texts).lower().encode()
     breaks = np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)
     starts, hashes = word_hashes(raw.translate(NO_LETTERS))
@@ -97,11 +119,12 @@ def measured_lines(texts: list[str], min_words: int) -> tuple[np.ndarray, ...]:
     chosen = lengths >= max(min_words, 1)
     hashes, lengths = hashes[np.repeat(chosen, lengths)], lengths[chosen]
     if not len(lengths):
-        return (np.empty(0, np.int64),) * 4
+        return *(np.empty(0, np.int64),) * 3, np.empty((0, PRINT), np.int64)
     first = np.cumsum(lengths) - lengths
     place = (np.arange(len(hashes)) - np.repeat(first, lengths)).astype(np.uint64)
     whole = np.add.reduceat(mixed(hashes + (place + np.uint64(1)) * np.uint64(BASE)), first)
-    return of_text[chosen], number[chosen], whole.view(np.int64), word_fingerprints(hashes, lengths)
+    keys, prints = least_hashes(hashes, lengths)
+    return of_text[chosen], number[chosen], whole.view(np.int64), np.column_stack([prints, keys])
 
 
 def edit_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
@@ -130,7 +153,7 @@ def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> Data
     """A row for each line of at least ``min_words`` words: where it stands (``at``: key, version of the
     text, and line number), its hash and fingerprint. Null keys come last."""
 
-    @F.arrow_udf("array<struct<no:int,hash:long,fingerprint:long>>")
+    @F.arrow_udf("array<struct<no:int,hash:long,fingerprint:array<long>>>")
     def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in texts:
             found, group, size, first = [], [], 0, 0
@@ -141,9 +164,10 @@ def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> Data
                     of_text, *figures = measured_lines(group, min_words)
                     found.append((of_text + first, *figures))
                     group, size, first = [], 0, k + 1
-            of_text, number, whole, prints = map(np.concatenate, zip(*found)) if found else [np.empty(0, np.int64)] * 4
+            of_text, number, whole, prints = map(np.concatenate, zip(*found)) if found else measured_lines([], 1)
             ends = np.searchsorted(of_text, np.arange(len(batch) + 1))
-            lines = pa.StructArray.from_arrays([pa.array(number, pa.int32()), pa.array(whole), pa.array(prints)],
+            prints = pa.ListArray.from_arrays(pa.array(np.arange(len(prints) + 1) * PRINT, pa.int32()), pa.array(prints.ravel()))
+            lines = pa.StructArray.from_arrays([pa.array(number, pa.int32()), pa.array(whole), prints],
                                                names=["no", "hash", "fingerprint"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines)
 
@@ -152,16 +176,53 @@ def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> Data
             .select(F.struct(F.col("key").isNull().alias("no_key"), "key", "version", "no").alias("at"), "hash", "fingerprint"))
 
 
-def similar_lines(df: DataFrame, lines: DataFrame, key: str, text: str, radius: int, similarity: float) -> DataFrame:
+def close_pairs(rows: np.ndarray) -> np.ndarray:
+    """Pairs of hashes whose fingerprints are close, from rows of key, hash and fingerprint, sorted by key.
+
+    For each key, one line after the other is compared with those that are left. A line is left until it
+    was compared with all others or linked ``LINKS`` times, so that the pairs grow with the lines. The
+    order differs from key to key."""
+    key, code = rows[:, 0], rows[:, 1]
+    left = np.lexsort((mixed((code ^ key * 0x9E3779B1).view(np.uint64)), key))
+    linked, found = np.zeros(len(rows), np.int64), [np.empty((0, 2), np.int64)]
+    while len(left):
+        new = np.diff(key[left], prepend=~key[left[:1]]) != 0
+        leader = left[np.flatnonzero(new)[np.cumsum(new) - 1]]
+        close = ~new & (differences(rows[leader, 2:], rows[left, 2:]) <= RADIUS)
+        found.append(np.column_stack([code[leader[close]], code[left[close]]]))
+        linked[left[close]] += 1
+        left = left[~new & (linked[left] < LINKS)]
+    return np.sort(np.concatenate(found), axis=1)
+
+
+def close_lines(lines: DataFrame) -> DataFrame:
+    """Pairs (a, b) of hashes of lines that share a key and have close fingerprints."""
+    both = lines.select("hash", *[F.get("fingerprint", F.lit(k)).alias(f"part_{k}") for k in range(3)],
+                        F.explode(F.slice("fingerprint", 4, BANDS // 2)).alias("keys"))
+    dealt = both.select(F.explode(F.array(F.shiftrightunsigned("keys", 32), F.col("keys").bitwiseAND(F.lit(0xFFFFFFFF)))).alias("shared"),
+                        "hash", "part_0", "part_1", "part_2")
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rest = np.empty((0, 5), np.int64)
+        for batch in batches:
+            rows = np.concatenate([rest, np.column_stack([c.to_numpy() for c in batch.columns])])
+            end = np.searchsorted(rows[:, 0], rows[-1, 0]) if len(rows) else 0  # the last key may go on in the next batch
+            yield within(rows[:end])
+            rest = rows[end:]
+        yield within(rest)
+
+    def within(rows: np.ndarray) -> pa.RecordBatch:
+        same = rows[1:, 0] == rows[:-1, 0]
+        pairs = close_pairs(rows[np.append(same, False) | np.append(False, same)] if len(rows) > 1 else rows[:0])
+        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    return dealt.repartition("shared").sortWithinPartitions("shared").mapInArrow(links, "a long, b long")
+
+
+def similar_lines(df: DataFrame, lines: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
     """Links (a, b) between the hashes of similar lines; ``lines`` has a row for each distinct one, with
     its first occurrence ``at``."""
-    leaders = lines.groupBy("fingerprint").agg(F.min("hash").alias("leader"))
-    close = fingerprint_links(leaders, radius, blocks=5, compare=one_by_one)
-    pairs = (close.join(leaders.toDF("a", "leader_a"), "a").join(leaders.toDF("b", "leader_b"), "b")
-             .select(F.col("leader_a").alias("a"), F.col("leader_b").alias("b"))
-             .unionByName(lines.join(leaders, "fingerprint").where("hash <> leader")
-                          .select(F.col("leader").alias("a"), F.col("hash").alias("b"))))
-    pairs = stored(pairs.distinct(), "line_pairs")
+    pairs = stored(close_lines(lines).distinct(), "line_pairs")
     wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
                     .join(lines, "hash").select("hash", "at.key", "at.version", "at.no"), "lines_to_compare")
     small = wanted.count() <= BROADCAST_ROWS
@@ -180,17 +241,16 @@ def similar_lines(df: DataFrame, lines: DataFrame, key: str, text: str, radius:
             .where(alike("line_a", "line_b")).select("a", "b"))
 
 
-def dedup_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5, radius: int = 3,
+def dedup_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5,
                 similarity: float = 0.8) -> DataFrame:
     """``df`` with the repeated lines taken out of its texts, and ``n_removed_lines``.
 
     Lines of fewer than ``min_words`` words, such as headings and empty lines, always stay. Lines are
-    alike if their fingerprints differ in up to ``radius`` (at most 3) bits and their edit similarity is
-    at least ``similarity``. All rows stay; a text may end up empty. Null texts stay null. Rows that are
+    alike if their edit similarity is at least ``similarity``; below 0.8, fewer of them are found. All rows stay; a text may end up empty. Null texts stay null. Rows that are
     equal in key and text are one document. A column ``n_removed_lines`` is replaced."""
     seen = stored(line_occurrences(df, key, text, min_words), "line_occurrences")
-    lines = stored(seen.groupBy("hash").agg(F.min("at").alias("at"), F.min("fingerprint").alias("fingerprint")), "distinct_lines")
-    groups = connected_components(similar_lines(df, lines, key, text, radius, similarity)).withColumnRenamed("node", "hash")
+    lines = stored(seen.groupBy("hash").agg(F.min("at").alias("at"), F.first("fingerprint").alias("fingerprint")), "distinct_lines")
+    groups = connected_components(similar_lines(df, lines, key, text, similarity)).withColumnRenamed("node", "hash")
     members = lines.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     firsts = members.groupBy("component").agg(F.min("at").alias("first"))
     removed = (seen.join(members.select("hash", "component").join(firsts, "component").select("hash", "first"), "hash")
