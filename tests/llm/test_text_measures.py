@@ -108,3 +108,19 @@ def test_lines_that_many_documents_share(spark):
     rows = judge_quality(spark.createDataFrame(docs, "doc_id long, text string, source string"), QualityRules(max_documents=8)).collect()
     assert {r.doc_id for r in rows if not r.kept} == set(range(10))
     assert all(r.n_boilerplate_words == 11 for r in rows if r.doc_id < 20)
+
+
+def test_documents_with_many_shared_lines_count_each(spark):
+    rng = random.Random(6)
+    some = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu = [some(6) for _ in range(20)]
+    docs = [(k, "\n".join([*menu, some(8)]), "a") for k in range(100)]
+    docs += [(100, "\n".join(menu), "a"), (101, "\n".join(menu[:9]), "a")]
+    article = [some(12) for _ in range(10)]
+    for k in range(200, 260):  # near copies, each with one word changed
+        lines = [x.split() for x in article]
+        rng.choice(lines)[rng.randrange(12)] = some(1)
+        docs.append((k, "\n".join(map(" ".join, lines)), "a"))
+    rows = judge_quality(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
+    assert {r.doc_id for r in rows if not r.kept} == set(range(102))
+    assert all(r.n_boilerplate_words == 120 for r in rows if r.doc_id < 101)

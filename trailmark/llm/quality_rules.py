@@ -4,9 +4,9 @@ Menus, notices and footers recur across the documents of a host. Every line is n
 hashed, and for each host the distinct documents that hold it are counted. Lines above the limit
 are boilerplate and count as removed; a document that little else is left of is rejected.
 
-Copies of one document are no reason to reject all of them. So a document is told apart from
-others, for each of its lines, by the least hash among its *other* lines: copies and near copies
-agree in it and count once, while documents that share only the boilerplate do not.
+Copies of one document are no reason to reject all of them, so documents with the same lines count
+once. Near copies do too: where a line starts or ends like one that many documents share, it counts
+as an edited form of that line. A document with any line of its own counts as another document.
 """
 
 from __future__ import annotations
@@ -80,11 +80,33 @@ def with_figures(df: DataFrame, text: str = "text") -> DataFrame:
     return with_fields(df, figures(F.col(text).cast("binary")), FIGURES)
 
 
-#: Per row: hash and words of every line that has a word. Digits and case don't tell lines apart.
+#: Per row: hash and words of every line that has a word, and hashes of its first and last four words.
+#: Digits and case don't tell lines apart.
 LINES = r"""
-transform(filter(split({text}, '\n'), x -> x rlike '[^ \\x09-\\x0D]'), x -> struct(
-    xxhash64(regexp_replace(trim(lower(x)), '[\\s\\d]+', ' ')) AS line,
-    size(split(trim(BOTH ' \t\r' FROM x), '[ \\x09-\\x0D]+')) AS words))"""
+transform(transform(filter(split({text}, '\n'), x -> x rlike '[^ \\x09-\\x0D]'), x -> struct(
+    regexp_replace(trim(lower(x)), '[\\s\\d]+', ' ') AS plain,
+    size(split(trim(BOTH ' \t\r' FROM x), '[ \\x09-\\x0D]+')) AS words)), x -> struct(
+    xxhash64(x.plain) AS line, x.words AS words,
+    xxhash64(substring_index(x.plain, ' ', 4)) AS start, xxhash64(substring_index(x.plain, ' ', -4)) AS end))"""
+
+
+def boilerplate_lines(lines: DataFrame, max_documents: int) -> DataFrame:
+    """(host, line) of the lines that over ``max_documents`` documents of a host hold; ``lines`` has a row
+    for each line of a document, with the hash of all its lines as ``whole``.
+
+    Only lines in so many different texts come into question. For the documents that hold one, edited
+    forms of such lines are then taken for the line itself, and documents that agree after that are one."""
+    shared = stored(lines.groupBy("host", "line").agg(F.countDistinct("whole").alias("texts"), F.min("start").alias("start"),
+                                                      F.min("end").alias("end"))
+                    .where(F.col("texts") > max_documents).drop("texts"), "shared_lines")
+    holders = stored(lines.join(shared.select("host", "line"), ["host", "line"]).select("row", "host", "line"), "holders")
+    known = lines.join(holders.select("row").distinct(), "row", "left_semi")
+    for form in ("start", "end"):
+        known = known.join(shared.groupBy("host", form).agg(F.min("line").alias(f"by_{form}")), ["host", form], "left")
+    documents = (known.groupBy("row").agg(F.collect_set(F.coalesce("by_start", "by_end", "line")).alias("forms"))
+                 .select("row", F.xxhash64(F.array_sort("forms")).alias("document")))
+    return (holders.join(documents, "row").groupBy("host", "line").agg(F.countDistinct("document").alias("documents"))
+            .where(F.col("documents") > max_documents).select("host", "line"))
 
 
 def judge_quality(df: DataFrame, rules: QualityRules = QualityRules(), text: str = "text",
@@ -103,14 +125,9 @@ def judge_quality(df: DataFrame, rules: QualityRules = QualityRules(), text: str
                 .withColumn("row", F.monotonically_increasing_id()))
     measured = stored(measured, "measured_texts")  # row numbers are fixed from here on
 
-    hashes = F.array_sort(F.array_distinct("lines.line"))
-    lines = (measured.select("row", "host", hashes.alias("hashes"), "lines")
-             .select("row", F.coalesce("host", F.lit("")).alias("host"), F.get("hashes", F.lit(0)).alias("least"),
-                     F.get("hashes", F.lit(1)).alias("second"), F.inline("lines")))
-    others = F.when(F.col("line") == F.col("least"), F.col("second")).otherwise(F.col("least"))
-    boilerplate = (lines.groupBy("host", "line")
-                   .agg(F.countDistinct(F.coalesce(others, F.lit(0))).alias("documents"))
-                   .where(F.col("documents") > rules.max_documents).select("host", "line"))
+    lines = measured.select("row", F.coalesce("host", F.lit("")).alias("host"),
+                            F.xxhash64(F.array_sort(F.array_distinct("lines.line"))).alias("whole"), F.inline("lines"))
+    boilerplate = boilerplate_lines(lines, rules.max_documents)
     removed = (lines.join(boilerplate, ["host", "line"]).groupBy("row")
                .agg(F.sum("words").alias("n_boilerplate_words")))
 
