@@ -43,6 +43,14 @@ def test_urls(spark):
     assert filter_urls(df.limit(0), URL_RULES).count() == 0
 
 
+def test_unwanted_urls_of_each_category(spark):
+    blocked = ["casinos.net/a", "best-odds.net/bets", "cheapest.net/pills", "x.net/sexy/webcams", "x.net/payday-loans",
+               "banners.net/tracker", "spam.net/backlinks", "x.net/xanax"]
+    allowed = ["x.net/loan/loans", "x.net/adult-education", "x.net/farms", "x.net/drugs", "x.net/essex/classic"]
+    df = spark.createDataFrame([(f"https://{u}",) for u in blocked + allowed], "url string")
+    assert [r.verdict for r in filter_urls(df, []).collect()] == ["block"] * len(blocked) + ["allow"] * len(allowed)
+
+
 def test_piece_counts(spark, texts):
     pieces = ["a", "b", "c", " ", " a", "ab", "abc", "bca", " abca", "cab", "bcab", "abcabc"]
     rng = random.Random(2)

@@ -1,10 +1,10 @@
-"""URL filter: host and path rules first, then a weighted vocabulary of unwanted terms.
+"""URL filter: host and path rules first, then a vocabulary of unwanted terms.
 
 A rule names a host with all its subdomains and the start of a path; of the rules that fit a URL
 the longest decides. URLs without a rule are searched with an Aho-Corasick automaton, which finds
 every vocabulary term in one pass. A hit counts only as a whole word, that is between characters
 that are neither letters nor digits. One strict term rejects the URL; soft terms reject it only
-together, when the weights of the distinct ones found reach the limit.
+together, when several different ones are found. Forms of one word count once.
 """
 
 from __future__ import annotations
@@ -19,28 +19,49 @@ from pyspark.sql import functions as F
 
 from trailmark.llm.text import with_fields
 
-STRICT_TERMS = frozenset({
-    "porn", "porno", "xxx", "hentai", "camgirls", "sexcam", "milf", "onlinecasino", "warez",
-})
-SOFT_TERMS = {
-    "sex": 1.0, "adult": 1.0, "nude": 1.0, "escort": 1.0, "erotic": 1.0, "webcam": 1.0,
-    "casino": 1.0, "poker": 1.0, "betting": 1.0, "jackpot": 1.0, "viagra": 1.0, "pills": 1.0,
-    "payday": 1.0, "loan": 1.0, "torrent": 1.0, "crack": 1.0, "keygen": 1.0, "free": 0.5,
-    "hot": 0.5, "cheap": 0.5, "bonus": 0.5,
+#: Terms that have hardly another meaning in a URL, by category.
+STRICT = {
+    "adult": """porn porno porns pornos pornhub pornstar pornstars xxx xrated hentai camgirl camgirls camsex sexcam sexcams
+        sexchat sextoy sextoys sexshop milf milfs blowjob blowjobs gangbang gangbangs creampie cumshot cumshots bukkake
+        upskirt upskirts deepthroat handjob handjobs fetishes striptease nudes""",
+    "gambling": """casino casinos onlinecasino onlinecasinos livecasino sportsbook sportsbooks bookmaker bookmakers bookie bookies
+        blackjack baccarat roulette slotmachine slotmachines freespins videopoker onlinepoker sportsbetting""",
+    "pharmacy": """viagra cialis levitra kamagra sildenafil tadalafil xanax vicodin oxycontin phentermine tramadol ambien
+        onlinepharmacy cheapmeds""",
+    "spam": """warez keygen keygens serialz nulled linkfarm linkfarms spamdexing getrichquick paydayloan paydayloans
+        replicawatches""",
+    "advertising": "adserver adservers adclick adclicks popunder popunders clickbank doubleclick adsense",
 }
+#: Terms that only count together, by category: the forms of one word are joined by a slash.
+SOFT = {
+    "adult": """adult/adults sex/sexy/sexual nude/nudity naked escort/escorts erotic/erotica webcam/webcams fetish lingerie
+        hot/hottest hookup/hookups amateur/amateurs strip/stripper/strippers swinger/swingers dating hardcore kinky/kink""",
+    "gambling": """bet/bets/betting poker jackpot/jackpots gamble/gambling/gambler/gamblers slot/slots wager/wagers/wagering
+        lottery/lotteries/lotto bingo odds win/wins/winner/winners/winning bonus/bonuses""",
+    "pharmacy": """pill/pills pharmacy/pharmacies drug/drugs med/meds prescription/prescriptions steroid/steroids
+        diet/diets slimming enlargement painkiller/painkillers""",
+    "spam": """spam/spams/spammer/spammy free/freebie/freebies cheap/cheaper/cheapest discount/discounts payday loan/loans
+        credit/credits torrent/torrents crack/cracks/cracked serial/serials replica/replicas backlink/backlinks seo farm/farms
+        clickbait earn/earning/earnings""",
+    "advertising": """ad/ads/advert/adverts/advertising banner/banners popup/popups sponsor/sponsored/sponsors
+        affiliate/affiliates promo/promos track/tracker/trackers/tracking click/clicks""",
+}
+STRICT_TERMS = frozenset(term for terms in STRICT.values() for term in terms.split())
+SOFT_TERMS = {form: word.split("/")[0] for words in SOFT.values() for word in words.split() for form in word.split("/")}
 
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """Terms in lower case. No soft term may reach the limit alone."""
+    """Terms in lower case. ``soft`` has the word that each form belongs to; ``limit`` different words
+    reject a URL, at least two."""
 
     strict: frozenset[str] = STRICT_TERMS
-    soft: Mapping[str, float] = field(default_factory=lambda: dict(SOFT_TERMS))
-    limit: float = 2.0
+    soft: Mapping[str, str] = field(default_factory=lambda: dict(SOFT_TERMS))
+    limit: int = 2
 
     def __post_init__(self):
-        if any(w >= self.limit for w in self.soft.values()):
-            raise ValueError("a soft term's weight must be below the limit")
+        if self.limit < 2:
+            raise ValueError("a soft term must not reject a URL alone")
 
     def automaton(self) -> ahocorasick.Automaton:
         found = ahocorasick.Automaton()
@@ -82,8 +103,8 @@ def rejects(text: str, automaton: ahocorasick.Automaton, vocabulary: Vocabulary)
             continue
         if term in vocabulary.strict:
             return True
-        soft.add(term)
-    return sum(vocabulary.soft[t] for t in soft) >= vocabulary.limit
+        soft.add(vocabulary.soft[term])
+    return len(soft) >= vocabulary.limit
 
 
 def filter_urls(df: DataFrame, rules: list[Rule], vocabulary: Vocabulary | None = None,
