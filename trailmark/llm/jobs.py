@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trailmark.context import read_table
-from trailmark.llm import (byte_bpe, decontaminate, fuzzy_lines, language_model, quality_rules, repeated_passages,
-                           simhash, token_counts, toxicity, url_filter)
+from trailmark.llm import (byte_bpe, decontaminate, fill_in_middle, fuzzy_lines, jaccard_join, language_model,
+                           pivot_clusters, quality_rules, repeated_passages, simhash, token_counts, toxicity, url_filter)
 
 URL_RULES = [
     url_filter.Rule("org", "/", "allow"),
@@ -93,3 +93,27 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     model = toxicity.fit(*toxicity.training_sample(documents.join(labels, "doc_id"), toxicity.TrainingLimits()))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def fill_in_middle_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle training, with digests of the result and of the text
+    that can be put together from it."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return fill_in_middle.fill_in_middle(documents, carry=["doc_id"]).select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(fill_in_middle.restored(), 256).alias("restored_sha256"))
+
+
+def embedding_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each usable embedding, its squared distance to the centroid, and a digest of that."""
+    embeddings = read_table(spark, data_dir, "embeddings").select("vec_id", "embedding")
+    first = lambda key: F.sha2(F.concat(F.lit("2:"), F.coalesce(key.cast("string"), F.lit(""))), 256)
+    return pivot_clusters.cluster_vectors(embeddings, first, carry=["vec_id"]).select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+        F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256).alias("centroid_sha256"))
+
+
+def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The component of each document when texts that share nine tenths of their 3-word runs are linked."""
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return jaccard_join.group_similar(documents, size=3, percent=90, carry=["doc_id"])
