@@ -28,7 +28,7 @@ from trailmark.llm.text import stored, words
 
 ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 #: Bytes kept of each shingle's hash.
-WIDTH = 6
+WIDTH = 5
 #: Bytes of sets in one block of a group.
 BLOCK = 4 << 20
 #: Keys that hold more than one row in so many are dealt out to several tasks. There can't be more of them.
@@ -57,7 +57,7 @@ def shingle_hashes(text: bytes | None, size: int) -> np.ndarray:
 
 
 def packed(hashes: np.ndarray) -> np.ndarray:
-    """The distinct values of the hashes' first six bytes, in order."""
+    """The distinct values of the hashes' first bytes, in order."""
     return np.unique(hashes >> np.uint64(64 - 8 * WIDTH))
 
 
@@ -74,7 +74,7 @@ def from_bytes(blob: bytes) -> np.ndarray:
 def run_lengths(percent: int) -> tuple[int, int, int]:
     """Shingles in the runs of the first prefix, and of the lengthened one for small and for other sets."""
     longest = max(1, 80 // (100 - percent))
-    return max(1, longest // 4), max(1, longest // 2), longest
+    return max(1, 3 * longest // 8), max(1, longest // 2), longest
 
 
 def least_size(run: int, percent: int) -> int:
