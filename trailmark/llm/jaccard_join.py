@@ -30,7 +30,7 @@ ODD = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.
 #: Bytes kept of each shingle's hash.
 WIDTH = 5
 #: Bytes of sets in one block of a group.
-BLOCK = 4 << 20
+BLOCK = 2 << 20
 #: Keys that hold more than one row in so many are dealt out to several tasks. There can't be more of them.
 SHARE = 10_000
 SALTS = 64
@@ -153,7 +153,7 @@ def join_large(rows: DataFrame, table: DataFrame, key: str, spread: str, how: st
 def close_pairs(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """Pairs of nodes that connect all those whose sets reach the threshold. If there are two sides, only
     pairs across them are compared."""
-    sizes = np.array([len(x) for x in sets])
+    sizes = np.array([len(x) for x in sets], np.int32)
     owner = np.repeat(np.arange(len(sets)), sizes)
     _, place, count = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
     common = count > 1
@@ -162,20 +162,20 @@ def close_pairs(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, per
     place, owner = place[order], owner[order]
     left = np.flatnonzero(side == side[0])
     right = np.flatnonzero(side != side[0]) if side.any() and not side.all() else left
-    shared = np.zeros((len(left), len(right)), np.float32)
+    shared = np.zeros((len(left), len(right)), np.int32)
     # Counts of common shingles, some shingles at a time.
     total = int(common.sum())
-    width = min(total, max(256, (16 << 20) // len(sets)))
+    width = min(total, max(256, (4 << 20) // len(sets)))
     for start in range(0, total, max(width, 1)):
         a, b = np.searchsorted(place, [start, start + width])
         holds = np.zeros((len(sets), width), np.float32)
         holds[owner[a:b], place[a:b] - start] = 1
-        shared += holds[left] @ holds[right].T
-    union = sizes[left][:, None] + sizes[right][None] - shared
-    close = 100 * shared.astype(np.int64) >= percent * union.astype(np.int64)
+        shared += (holds[left] @ holds[right].T).astype(np.int32)
+    # 100 * shared >= percent * (both sizes - shared), with small numbers only: the matrix is large.
+    close = shared >= -(-percent * (sizes[left][:, None] + sizes[right][None]) // (100 + percent))
     # The least node on the left of each on the right, and the other way round, until nothing changes.
-    group_left, group_right = left.copy(), right.copy()
-    none = len(sets)
+    group_left, group_right = left.astype(np.int32), right.astype(np.int32)
+    none = np.int32(len(sets))
     while True:
         new_right = np.minimum(group_right, np.where(close, group_left[:, None], none).min(axis=0))
         new_left = np.minimum(group_left, np.where(close, new_right[None], none).min(axis=1))
