@@ -161,15 +161,13 @@ def test_bucketed_sessions_aggregate_per_user_without_shuffle(spark):
 
 def test_arrivals_without_usable_clicks_change_nothing(spark):
     from trailmark.context import fresh_path, fresh_table
-    from trailmark.plans.sessions import (CLICK_COLUMNS, apply_arrivals, store_daily_sessions)
-    feed = spark.read.parquet(f"{data_dir('sf0.001')}/click_history.parquet").select(*CLICK_COLUMNS)
-    table, states = fresh_table("s"), fresh_table("st")
-    store_daily_sessions(spark, feed, table, states)
-    before = sorted(tuple(r) for r in spark.table(table).collect())
+    from trailmark.sources.session_table import SessionTable
+    feed = spark.read.parquet(f"{data_dir('sf0.001')}/click_history.parquet").select("user_id", "click_ts")
+    table = SessionTable(fresh_table("s"))
+    table.load(spark, feed, "feed")
+    before = sorted(tuple(r) for r in table.clicks(spark).collect())
     # A made-up load whose only click has no user.
-    empty = spark.createDataFrame([(10**9, None, dt.datetime(2024, 1, 1, tzinfo=UTC), "/", None)],
-                                  feed.schema)
-    apply_arrivals(spark, empty, table, states)
-    assert sorted(tuple(r) for r in spark.table(table).collect()) == before
+    table.load(spark, spark.createDataFrame([(None, dt.datetime(2024, 1, 1, tzinfo=UTC))], feed.schema), "empty")
+    assert sorted(tuple(r) for r in table.clicks(spark).collect()) == before
     assert fresh_path(spark, "x").startswith(spark.sparkContext.getCheckpointDir().rstrip("/"))
     assert fresh_table("t") != fresh_table("t")

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from trailmark.context import checkpoint_root, fresh_path, fresh_table, read_table
 from trailmark.functions.time import utc_date
 from trailmark.operators import history, reports
-from trailmark.operators.sessions import (SessionRule, resessionize, sessionize,
-                                          sessionize_with_states)
+from trailmark.operators.sessions import SessionRule, sessionize
 from trailmark.sources import tables
+from trailmark.sources.session_table import SessionTable
 
 CLICK_COLUMNS = ["click_id", "user_id", "click_ts", "page", "ingest_ts"]
 SESSION_COLUMNS = ["click_id", "user_id", "click_ts", "session_id", "active_minutes"]
@@ -409,61 +409,10 @@ def page_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- incremental sessions -------------------------------------------------------------------
 
-def _day(chunk_col: str = "_chunk"):
-    return F.date_from_unix_date(F.col(chunk_col).cast("int"))
-
-
-def store_daily_sessions(spark: SparkSession, feed: DataFrame, table: str,
-                         states_table: str) -> None:
-    """Sessionize the clicks seen so far into a session table partitioned by click date, and
-    keep each user-day's end state in a states table partitioned the same way."""
-    sessions, states = sessionize_with_states(feed, "user_id", "click_ts", ["click_id"])
-    tables.overwrite_table(sessions.select(*CLICK_COLUMNS, "session_id", "active_minutes",
-                                           utc_date("click_ts").alias("activity_date")),
-                           table, ["activity_date"])
-    tables.overwrite_table(states.withColumn("state_date", _day()), states_table, ["state_date"])
-
-
-def apply_arrivals(spark: SparkSession, arrivals: DataFrame, table: str, states_table: str) -> None:
-    """Bring the stored sessions up to date with newly arrived clicks.
-
-    Only users with arrivals are replayed, each from the day of its earliest new click (late
-    clicks included), starting from the stored end state of the day before; only the date
-    partitions from the earliest replayed day on are rewritten, and in them the rows of other
-    users are kept as they are.
-    """
-    replay_from = arrivals.where(F.col("user_id").isNotNull() & F.col("click_ts").isNotNull()) \
-        .select(F.min(utc_date("click_ts")).alias("d")).first()
-    if replay_from is None or replay_from.d is None:
-        return
-    first_day = replay_from.d
-    stored = spark.table(table).where(F.col("activity_date") >= F.lit(first_day))
-    replayed, new_states, starts = resessionize(
-        stored.select(*CLICK_COLUMNS), spark.table(states_table), arrivals.select(*CLICK_COLUMNS),
-        "user_id", "click_ts", ["click_id"])
-    from_day = starts.select("user_id", _day("_from").alias("_from_day"))
-
-    def untouched(df: DataFrame, day_col: str) -> DataFrame:
-        cond = (F.col("l.user_id") == F.col("r.user_id")) & (F.col(day_col) >= F.col("_from_day"))
-        return df.alias("l").join(from_day.alias("r"), cond, "left_anti")
-
-    rows = untouched(stored, "activity_date").unionByName(
-        replayed.withColumn("activity_date", utc_date("click_ts")))
-    state_rows = untouched(spark.table(states_table).where(F.col("state_date") >= F.lit(first_day)),
-                           "state_date").unionByName(new_states.withColumn("state_date", _day()))
-    # Both tables are read and rewritten: materialize the new partitions first.
-    checkpoint_root(spark)
-    staged = [(df.checkpoint(eager=True), target)
-              for df, target in ((rows, table), (state_rows, states_table))]
-    for df, target in staged:
-        tables.overwrite_partitions(df, target)
-
-
 def incremental_sessions(spark: SparkSession, loads: list[DataFrame]) -> DataFrame:
-    """Sessionize clicks that arrive in loads: the first load is stored, every later one is
-    applied with ``apply_arrivals``. Returns the session table read back."""
-    table, states_table = fresh_table("daily_sessions"), fresh_table("daily_session_states")
-    store_daily_sessions(spark, loads[0], table, states_table)
-    for load in loads[1:]:
-        apply_arrivals(spark, load, table, states_table)
-    return spark.table(table).select(*SESSION_COLUMNS)
+    """Sessionize clicks that arrive in loads into one session table, and return it read back."""
+    kinds = {f.name: f.dataType.simpleString() for f in loads[0].select(*CLICK_COLUMNS).schema}
+    table = SessionTable(fresh_table("daily_sessions"), columns=kinds, order_by=("click_id",))
+    for number, load in enumerate(loads):
+        table.load(spark, load, f"load {number}")
+    return table.clicks(spark).select(*SESSION_COLUMNS)

@@ -102,8 +102,8 @@ def create_partitioned_table(spark: SparkSession, table: str, schema: str,
               f"PARTITIONED BY ({parts})")
 
 
-def _clustered(df: DataFrame, partition_cols: Sequence[str],
-               extra: Sequence[str] = ()) -> DataFrame:
+def clustered(df: DataFrame, partition_cols: Sequence[str],
+              extra: Sequence[str] = ()) -> DataFrame:
     """Cluster rows by the partition columns (plus ``extra`` keys) before a partitioned write.
 
     The ``rebalance`` hint lets adaptive execution size the write tasks at run time: small
@@ -118,14 +118,14 @@ def _clustered(df: DataFrame, partition_cols: Sequence[str],
 
 def append_partitioned(df: DataFrame, table: str, partition_cols: Sequence[str]) -> None:
     """Append rows to a partitioned catalog table (by column name)."""
-    (_clustered(df, partition_cols).write.mode("append")
+    (clustered(df, partition_cols).write.mode("append")
      .partitionBy(*partition_cols).saveAsTable(table))
 
 
 def overwrite_table(df: DataFrame, table: str, partition_cols: Sequence[str] = ()) -> None:
     """Replace a catalog table's contents (creating it if needed)."""
     if partition_cols:
-        (_clustered(df, partition_cols).write.mode("overwrite")
+        (clustered(df, partition_cols).write.mode("overwrite")
          .partitionBy(*partition_cols).saveAsTable(table))
     else:
         df.write.mode("overwrite").saveAsTable(table)
@@ -153,7 +153,7 @@ def save_bucketed(df: DataFrame, table: str, partition_col: str, bucket_col: str
     bucketing does, so each (partition, bucket) pair is written by few tasks as few files.
     """
     bucket = F.pmod(F.hash(F.col(bucket_col)), F.lit(buckets))
-    clustered = _clustered(df.withColumn("_bucket", bucket), [partition_col], ["_bucket"]) \
+    rows = clustered(df.withColumn("_bucket", bucket), [partition_col], ["_bucket"]) \
         .drop("_bucket")
-    (clustered.write.mode("overwrite").partitionBy(partition_col).bucketBy(buckets, bucket_col)
+    (rows.write.mode("overwrite").partitionBy(partition_col).bucketBy(buckets, bucket_col)
      .sortBy(*sort_cols).saveAsTable(table))

@@ -67,7 +67,7 @@ def ingest_json_stream(messages: DataFrame, sink: DocumentStore, checkpoint: str
         finally:
             values.unpersist()
 
-    return _start(messages, store, checkpoint, trigger_seconds, available_now, query_name)
+    return start(messages, store, checkpoint, trigger_seconds, available_now, query_name)
 
 
 def ingest_restaurant_stream(messages: DataFrame, sink: DocumentStore, checkpoint: str,
@@ -82,11 +82,12 @@ def ingest_restaurant_stream(messages: DataFrame, sink: DocumentStore, checkpoin
             return
         sink.write_batch(parse_restaurants(batch), batch_id)
 
-    return _start(messages, store, checkpoint, trigger_seconds, available_now, query_name)
+    return start(messages, store, checkpoint, trigger_seconds, available_now, query_name)
 
 
-def _start(messages: DataFrame, fn, checkpoint: str, trigger_seconds: int | None,
-           available_now: bool, query_name: str | None) -> StreamingQuery:
+def start(messages: DataFrame, fn, checkpoint: str, trigger_seconds: int | None,
+          available_now: bool, query_name: str | None) -> StreamingQuery:
+    """Start a query that calls ``fn`` with every micro-batch and its number."""
     writer = messages.writeStream.foreachBatch(fn).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
