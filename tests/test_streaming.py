@@ -9,10 +9,11 @@ import os
 import tempfile
 import time
 
-from trailmark.operators.documents import document_json
 from trailmark.sources.documents import DocumentStore
 from trailmark.sources.messages import MESSAGE_SCHEMA, read_landed_messages
-from trailmark.streaming.ingest import ingest_json_stream, ingest_restaurant_stream
+from trailmark.operators.documents import any_documents, document_json, document_text
+from trailmark.streaming.ingest import (IDENTIFIED_DOCUMENT, ingest_identified_stream, ingest_json_stream,
+                                        ingest_restaurant_stream)
 
 # Made-up message batches: shapes drift between batches, one batch has only null/blank payloads.
 BATCHES = [
@@ -116,3 +117,42 @@ def test_restaurant_stream_declared_shape(spark):
                             "address struct<building:string,coord:array<double>,street:string,"
                             "zipcode:string>, borough string, cuisine string, name string").collect()
     assert [(r.msg_offset, r.element, r.name, r.address.zipcode) for r in rows] == [(0, 0, "R", "501")]
+
+
+def without_nulls(v):
+    if isinstance(v, dict):
+        return {k: without_nulls(x) for k, x in sorted(v.items()) if x is not None}
+    return [without_nulls(x) for x in v] if isinstance(v, list) else v
+
+
+def test_documents_of_any_shape(spark):
+    """Made-up payloads with names that differ in case, nulls at any level, and text that looks like JSON."""
+    sound = [{"Name": "a"}, {"name": "b", "Name": None}, {}, {"b": {"z": None, "y": {"x": None}}, "a": [None, {"q": None}]},
+             {"a": "b", ":null": 1, "c": None}, {"t": '\\":null,', "u": '",}', "n": None}, {"a": None, "b": None}, {"é": "中🎉", "k": [1, 2.5, True]}]
+    broken = ["{", "[1]", "[{}, null]", "null", "12", '"x"', '{"a":1},"end"]xyz', '{"a":1} {"b":2}', "[{}] ]"]
+    payloads = [json.dumps(x) for x in sound] + broken + ["[]", "", " \n", None, "{'a': 'q'}", '[{"a":1},{"A":null,"b":"x"}]']
+    want = ([(k, 0, without_nulls(x)) for k, x in enumerate(sound)]
+            + [(len(sound) + k, 0, {"_corrupt_record": x}) for k, x in enumerate(broken)])
+    last = len(payloads)
+    want += [(last - 2, 0, {"a": "q"}), (last - 1, 0, {"a": 1}), (last - 1, 1, {"b": "x"})]
+    df = spark.createDataFrame([("t", 0, k, v) for k, v in enumerate(payloads)], "topic string, msg_partition int, msg_offset long, value string")
+    got = any_documents(df).withColumn("document", document_text("document")).collect()
+    want = [(k, element, json.dumps(x, ensure_ascii=False, separators=(",", ":"))) for k, element, x in want]
+    assert sorted((r.msg_offset, r.element, r.document) for r in got) == want
+
+
+def test_a_topic_read_again_stores_nothing_twice(spark, tmp_path):
+    offset = 0
+    for k, rows in enumerate(BATCHES):
+        land(spark, f"{tmp_path}/in", k, rows, offset)
+        offset += len(rows)
+    sink = DocumentStore("json", f"{tmp_path}/sink")
+    seen = []
+    for checkpoint in ("first", "second", "second"):
+        q = ingest_identified_stream(read_landed_messages(spark, f"{tmp_path}/in/*"), sink, f"{tmp_path}/{checkpoint}", available_now=True)
+        q.awaitTermination(120)
+        assert q.exception() is None
+        rows = spark.read.schema(IDENTIFIED_DOCUMENT).json(f"{tmp_path}/sink").collect()
+        seen.append(sorted(r.document_id for r in rows))
+        assert collections.Counter(canonical(json.loads(r.document)) for r in rows) == collections.Counter(canonical(d) for d in expected_docs())
+    assert seen[0] == seen[1] == seen[2] and len(set(seen[0])) == len(seen[0])

@@ -70,8 +70,9 @@ def is_one_json_value(value: str | Column) -> Column:
     after its value leaves the array broken or with too many elements.
     """
     c = F.col(value) if isinstance(value, str) else value
-    elements = F.from_json(F.concat(F.lit("["), c, F.lit(',"end"]')), "array<string>", _JSON_OPTIONS)
-    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == "end"), F.lit(False))
+    end = F.xxhash64(c).cast("string")  # not to be guessed by a text that closes the array itself
+    elements = F.from_json(F.concat(F.lit("["), c, F.lit(',"'), end, F.lit('"]')), "array<string>", _JSON_OPTIONS)
+    return F.coalesce((F.size(elements) == 2) & (F.get(elements, F.lit(1)) == end), F.lit(False))
 
 
 def is_json_document(value: str | Column) -> Column:
@@ -89,6 +90,38 @@ def is_json_document(value: str | Column) -> Column:
         .otherwise(F.lit(False)))
 
 
+# A string in JSON text, and a member whose value is null. Matches follow each other without a gap, so that
+# what looks like a member inside a string is never taken for one.
+_STRING = r'"(?:[^"\\]|\\.)*+"'
+_NULL_MEMBER = rf'\G((?:[^"]|{_STRING}(?!:null[,}}]))*+){_STRING}:null,?'
+_LAST_COMMA = rf'\G((?:[^",]|{_STRING}|,(?!}}))*+),(?=}})'
+
+
+def any_documents(messages: DataFrame, value: str = "value",
+                  keep: tuple[str, ...] = ("topic", "msg_partition", "msg_offset")) -> DataFrame:
+    """One row per document in each payload, whatever its shape: ``element`` and ``document``, a VARIANT.
+
+    An object is element 0; an array of objects gives one document per element, by position. Anything else
+    gives one document that holds the payload's text as ``_corrupt_record``; null and blank payloads give
+    none. Nothing is inferred, so fields may have any type, and names may differ in case only."""
+    lead = F.substring(F.ltrim(F.col(value), F.lit(" \t\r\n\f\u000b")), 1, 1)
+    parsed = (F.when(lead == "{", F.array(F.from_json(value, "variant", _JSON_OPTIONS)))
+              .when(lead == "[", F.from_json(value, "array<variant>", _JSON_OPTIONS)))
+    sound = is_one_json_value(value) & F.col("_parsed").isNotNull() & F.forall(
+        "_parsed", lambda x: F.coalesce(F.startswith(F.schema_of_variant(x), F.lit("OBJECT<")), F.lit(False)))
+    corrupt = F.to_variant_object(F.struct(F.col(value).alias("_corrupt_record")))
+    documents = F.when(sound, F.col("_parsed")).otherwise(F.array(corrupt))
+    return (messages.where(~is_blank(value)).withColumn("_parsed", parsed)
+            .select(*keep, F.posexplode(documents).alias("element", "document")))
+
+
+def document_text(document: str | Column) -> Column:
+    """A VARIANT document as compact JSON text: keys sorted at every level, null fields omitted."""
+    text = F.to_json(document)
+    return F.when(F.contains(text, F.lit(":null")),
+                  F.regexp_replace(F.regexp_replace(text, _NULL_MEMBER, "$1"), _LAST_COMMA, "$1")).otherwise(text)
+
+
 def corrupt_messages(messages: DataFrame, value: str = "value") -> DataFrame:
     """Messages whose payload is present and not blank, but not a JSON document."""
     return messages.where(~is_blank(value) & ~is_json_document(value))

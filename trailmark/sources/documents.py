@@ -8,9 +8,11 @@ and appends accept documents whose fields differ from earlier ones.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -55,6 +57,31 @@ class DocumentStore:
         else:
             self._save(self._writer(df, "overwrite"), f"{self.path}/batch-{batch_id:012d}")
 
+    def put(self, df: DataFrame, key: str, folders: Sequence[str], number: str) -> None:
+        """Store each document under its key, once, however often it is put.
+
+        All documents put under one key must be equal. A database replaces the one it has. A file-based store
+        only adds those that it doesn't have yet: they lie in a folder for each value of the columns
+        ``folders`` and of ``number``, which grows with new documents, and only the folders that new documents
+        belong to are searched. A write that was interrupted can be repeated, as no file is ever replaced."""
+        if self.path is None:
+            replace = {"idFieldList": key, "operationType": "replace", "upsertDocument": "true"}
+            df.write.format(self.format).mode("append").options(**{**replace, **self.options}).save()
+            return
+        place = [*folders, number]
+        writer = df.limit(0).write.format(self.format).options(**self.options)
+        writer.mode("append").partitionBy(*place).save(self.path)  # creates the folder
+        ranges = df.groupBy(*folders).agg(F.min(number).alias("least"), F.max(number).alias("most")).collect()
+        known = F.lit(False)
+        for r in ranges:
+            here = F.col(number).between(r.least, r.most)
+            for c in folders:
+                here = here & F.col(c).eqNullSafe(F.lit(r[c]))
+            known = known | here
+        stored = df.sparkSession.read.format(self.format).options(**self.options).schema(df.schema).load(self.path)
+        new = df.join(stored.where(known).select(key), key, "left_anti")
+        self._save(self._writer(new, "append").partitionBy(*place), self.path)
+
     def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
         """The collection's documents, with a declared schema or one inferred from them.
 

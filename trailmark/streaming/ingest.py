@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from trailmark.operators.documents import is_blank, is_json_document, parse_restaurants
+from trailmark.operators.documents import (any_documents, document_text, is_blank, is_json_document,
+                                           parse_restaurants)
 from trailmark.sources.documents import UNREADABLE_DOCUMENT, DocumentStore
 
 # Separator between staged payloads. Raw control characters are not valid inside JSON text, so
@@ -85,6 +86,40 @@ def ingest_restaurant_stream(messages: DataFrame, sink: DocumentStore, checkpoin
     return start(messages, store, checkpoint, trigger_seconds, available_now, query_name)
 
 
+#: Message offsets that share a folder of a document collection.
+OFFSETS_PER_FOLDER = 1_000_000
+IDENTIFIED_DOCUMENT = ("document_id string, topic string, msg_partition int, msg_offset long, element int, "
+                       "document string, offset_block long")
+
+
+def identified_documents(messages: DataFrame) -> DataFrame:
+    """The documents in a topic's messages with an id made of topic, partition, offset and element, which is
+    the same on every reading. Each document is compact JSON text."""
+    docs = any_documents(messages).withColumn("document", document_text("document"))
+    return docs.select(F.concat_ws("/", "topic", "msg_partition", "msg_offset", "element").alias("document_id"),
+                       "topic", "msg_partition", "msg_offset", "element", "document",
+                       F.floor(F.col("msg_offset") / OFFSETS_PER_FOLDER).alias("offset_block"))
+
+
+def ingest_identified_stream(messages: DataFrame, sink: DocumentStore, checkpoint: str,
+                             trigger_seconds: int | None = TRIGGER_SECONDS, available_now: bool = False,
+                             query_name: str | None = None) -> StreamingQuery:
+    """Start a query that stores every document of a topic under its id.
+
+    A document that is read again is not stored again, even when the topic is read anew from its first
+    offset because the checkpoint was lost."""
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        docs = identified_documents(batch).persist()
+        try:
+            if not docs.isEmpty():
+                sink.put(docs, "document_id", ["topic", "msg_partition"], "offset_block")
+        finally:
+            docs.unpersist()
+
+    return start(messages, store, checkpoint, trigger_seconds, available_now, query_name)
+
+
 def start(messages: DataFrame, fn, checkpoint: str, trigger_seconds: int | None,
           available_now: bool, query_name: str | None) -> StreamingQuery:
     """Start a query that calls ``fn`` with every micro-batch and its number."""
