@@ -12,8 +12,8 @@ import time
 from trailmark.sources.documents import DocumentStore
 from trailmark.sources.messages import MESSAGE_SCHEMA, read_landed_messages
 from trailmark.operators.documents import any_documents, document_json, document_text
-from trailmark.streaming.ingest import (IDENTIFIED_DOCUMENT, ingest_identified_stream, ingest_json_stream,
-                                        ingest_restaurant_stream)
+from trailmark.streaming.ingest import (IDENTIFIED_DOCUMENT, infer_documents, ingest_identified_stream,
+                                        ingest_json_stream, ingest_restaurant_stream)
 
 # Made-up message batches: shapes drift between batches, one batch has only null/blank payloads.
 BATCHES = [
@@ -156,3 +156,18 @@ def test_a_topic_read_again_stores_nothing_twice(spark, tmp_path):
         seen.append(sorted(r.document_id for r in rows))
         assert collections.Counter(canonical(json.loads(r.document)) for r in rows) == collections.Counter(canonical(d) for d in expected_docs())
     assert seen[0] == seen[1] == seen[2] and len(set(seen[0])) == len(seen[0])
+
+
+def test_field_names_that_differ_only_in_case(spark, tmp_path):
+    """Made-up documents; nested names differ in case too."""
+    docs = [{"Name": "a", "x": {"K": 1}}, {"name": "b", "x": {"k": 2}}, {"Name": "c", "name": "d"}]
+    values = spark.createDataFrame([(json.dumps(d),) for d in docs], "value string")
+    got = document_json(infer_documents(values, "value", f"{tmp_path}/staged")).collect()
+    assert sorted((json.loads(r.doc) for r in got), key=str) == sorted(docs, key=str)
+    land(spark, f"{tmp_path}/in", 0, [(json.dumps(d),) for d in docs], 0)
+    sink = DocumentStore("json", f"{tmp_path}/sink")
+    q = ingest_json_stream(read_landed_messages(spark, f"{tmp_path}/in/*"), sink, f"{tmp_path}/checkpoint", f"{tmp_path}/batches",
+                           available_now=True)
+    q.awaitTermination(120)
+    assert q.exception() is None
+    assert sorted((json.loads(r.doc) for r in document_json(sink.read(spark)).collect()), key=str) == sorted(docs, key=str)

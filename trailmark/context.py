@@ -30,6 +30,18 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def with_exact_names(spark: SparkSession) -> SparkSession:
+    """A session with the same settings in which columns whose names differ only in case are different columns.
+
+    Names are resolved when a query is planned, so a setting changed for a while would not do."""
+    session = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    session.conf.set("spark.sql.caseSensitive", "true")
+    return session
+
+
 def fresh_path(spark: SparkSession, name: str) -> str:
     """A new, not yet existing folder below the checkpoint root."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"

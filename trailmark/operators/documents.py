@@ -150,5 +150,5 @@ def parse_restaurants(messages: DataFrame, value: str = "value",
 def document_json(df: DataFrame) -> DataFrame:
     """Each row as compact JSON text: keys in schema order (sorted, for inferred schemas), null
     fields omitted, non-ASCII text as characters."""
-    return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
+    return df.select(F.to_json(F.struct("*"),
                                {"ignoreNullFields": "true"}).alias("doc"))

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from trailmark.context import with_exact_names
 
 # The JSON reader's column for stored documents it cannot parse; never a document field.
 UNREADABLE_DOCUMENT = "__unreadable_document__"
@@ -88,7 +89,7 @@ class DocumentStore:
         Stored documents may themselves hold a ``_corrupt_record`` field (a payload kept as
         text); for JSON the reader's own corrupt-record column is renamed so it cannot swallow it.
         """
-        r = spark.read.format(self.format).options(**self.options)
+        r = with_exact_names(spark).read.format(self.format).options(**self.options)
         if self.format == "json":
             r = r.option("columnNameOfCorruptRecord", UNREADABLE_DOCUMENT)
         if self.path is not None:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from trailmark.context import with_exact_names
 from trailmark.operators.documents import (any_documents, document_text, is_blank, is_json_document,
                                            parse_restaurants)
 from trailmark.sources.documents import UNREADABLE_DOCUMENT, DocumentStore
@@ -32,19 +33,17 @@ def infer_documents(values: DataFrame, value: str, staging: str) -> DataFrame:
     the schema over all of them. Everything stays in the JVM; the staging folder is below the shared
     checkpoint folder.
     """
-    texts = values.select(F.col(value).alias("value"), is_json_document(value).alias("sound"))
-    corrupt = texts.where("NOT sound").select(F.col("value").alias("_corrupt_record"))
-    sound = texts.where("sound").select("value")
-    sound.write.mode("overwrite").option("lineSep", RECORD_SEPARATOR).text(staging)
-    docs = (values.sparkSession.read.option("lineSep", RECORD_SEPARATOR)
+    corrupt = F.to_json(F.struct(F.col(value).alias("_corrupt_record")))
+    texts = values.select(F.when(is_json_document(value), F.col(value)).otherwise(corrupt).alias("value"))
+    texts.write.mode("overwrite").option("lineSep", RECORD_SEPARATOR).text(staging)
+    docs = (with_exact_names(values.sparkSession).read.option("lineSep", RECORD_SEPARATOR)
             .option("allowSingleQuotes", "true").option("mode", "PERMISSIVE")
             .option("columnNameOfCorruptRecord", UNREADABLE_DOCUMENT).json(staging))
-    if not docs.columns:
-        # Only documents without fields, or none: the reader has no column to hold them.
-        elements = F.from_json("value", "array<struct<none:string>>", {"allowSingleQuotes": "true"})
-        docs = sound.select(F.explode(elements)).select(F.lit(None).cast("string").alias("_corrupt_record"))
-    every = docs.unionByName(corrupt, allowMissingColumns=True)
-    return every.select(*[F.col(f"`{c}`") for c in sorted(every.columns)])
+    if docs.columns:
+        return docs
+    # Only documents without fields, or none: the reader has no column to hold them.
+    elements = F.from_json("value", "array<struct<none:string>>", {"allowSingleQuotes": "true"})
+    return texts.select(F.explode(elements)).select(F.lit(None).cast("string").alias("_corrupt_record"))
 
 
 def payloads(messages: DataFrame, value: str = "value") -> DataFrame:
