@@ -32,6 +32,10 @@ LOG_LINES = [
     "",
     "\r",
     "2024-01-05T10:21:00Z,u8 ",
+    "2024-01-05t10:16:00z,u9",
+    "+12024-01-05T10:22:00Z,u9",
+    "   ",
+    '""',
 ]
 
 
@@ -53,8 +57,12 @@ def test_external_text_table_rules_and_drop(spark):
         return dt.datetime(2024, 1, 5, 10, m, tzinfo=UTC)
     expected = [(t(15), "u1"), (t(16), "u1"), (t(17), "u2"), (t(18), "u3"), (t(19), None),
                 (t(20), None), (None, "u4"), (None, "u5"), (None, "u6"), (None, "u7"),
-                (None, "USER_ID"), (t(21), "u8 ")]
+                (None, "USER_ID"), (t(21), "u8 "), (None, "u9"), (None, "u9"), (None, None), (None, None)]
     assert got == collections.Counter(expected)
+    from trailmark.plans.text_log import classify_lines
+    checked = [(r.click_ts and r.click_ts.astimezone(UTC), r.user_id or None)
+               for r in classify_lines(lines).where("reason IS NULL OR reason <> 'blank'").collect()]
+    assert got == collections.Counter(checked)
     files_before = sorted(os.listdir(path))
     tables.drop_table(spark, name)
     assert sorted(os.listdir(path)) == files_before

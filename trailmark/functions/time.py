@@ -16,7 +16,7 @@ LOG_TIME_PATTERN = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 # The same format as a regular expression; a field must match it in full.
 LOG_TIME_REGEX = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
 # Parsing pattern for text that already matched LOG_TIME_REGEX: X reads the Z as UTC.
-_UTC_PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
+UTC_PARSE_PATTERN = "yyyy-MM-dd'T'HH:mm:ssX"
 
 MICROS_PER_DAY = 86_400_000_000
 
@@ -66,4 +66,4 @@ def parse_log_time(text: str | Column) -> Column:
     or an impossible date such as 30 February.
     """
     c = _col(text)
-    return F.when(c.rlike(LOG_TIME_REGEX), F.try_to_timestamp(c, F.lit(_UTC_PARSE_PATTERN)))
+    return F.when(c.rlike(LOG_TIME_REGEX), F.try_to_timestamp(c, F.lit(UTC_PARSE_PATTERN)))

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trailmark.functions.time import LOG_TIME_PATTERN
+from trailmark.functions.time import LOG_TIME_PATTERN, LOG_TIME_REGEX, UTC_PARSE_PATTERN
 
 
 def _quote(identifier: str) -> str:
@@ -39,20 +39,26 @@ def land_lines(lines: DataFrame, line_col: str, path: str) -> None:
     lines.select(F.col(line_col).alias("value")).write.mode("errorifexists").text(path)
 
 
-def register_external_text_table(spark: SparkSession, table: str, path: str,
-                                 columns: str = "click_ts TIMESTAMP, user_id STRING",
-                                 time_format: str = LOG_TIME_PATTERN) -> DataFrame:
-    """Declare a headerless comma-separated table over the files at ``path`` without copying
-    them, and return it read by name.
-
-    Times must match ``time_format`` exactly and are read as UTC; anything else is null. Double
-    quotes around a field are removed, extra fields ignored, empty lines skipped, a trailing
-    carriage return dropped; an empty field is null.
-    """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {_quote(table)} ({columns}) USING csv "
-        f"OPTIONS (header 'false', timestampFormat {_literal(time_format)}, timeZone 'UTC', "
-        f"mode 'PERMISSIVE') LOCATION {_literal(path)}")
+def register_external_text_table(spark: SparkSession, table: str, path: str) -> DataFrame:
+    """Declare a headerless comma-separated table of ``click_ts`` and ``user_id`` over the files at ``path``
+    without copying them, and return it read by name.
+
+    One row per line that isn't empty once a trailing carriage return is dropped. Double quotes around a field
+    are removed, and further fields are ignored. A time must have the form ``2024-01-05T10:15:00Z`` exactly and
+    is read as UTC; anything else is null. A missing or empty user is null. Spark's own comma-separated source
+    is more lenient with times and skips lines of spaces, so the catalog holds an external table of raw lines,
+    ``<table>_lines``, and a view that parses them."""
+    lines = _quote(f"{table}_lines")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {lines} (value STRING) USING text OPTIONS (lineSep '\\n') "
+              f"LOCATION {_literal(path)}")
+    spark.sql(f"""
+        CREATE VIEW IF NOT EXISTS {_quote(table)} AS
+        SELECT CASE WHEN get(fields, 0) RLIKE r'{LOG_TIME_REGEX}'
+                    THEN try_to_timestamp(get(fields, 0), {_literal(UTC_PARSE_PATTERN)}) END AS click_ts,
+               nullif(get(fields, 1), '') AS user_id
+        FROM (SELECT regexp_replace(value, r'\r$', '') AS line FROM {lines}),
+             LATERAL (SELECT transform(split(line, ',', -1), x -> regexp_replace(x, r'^"(.*)"$', '$1')) AS fields)
+        WHERE line <> ''""")
     return spark.table(table)
 
 
@@ -69,7 +75,10 @@ def register_external_table(spark: SparkSession, table: str, path: str,
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
-    """Drop a catalog entry. For an external table the files stay where they are."""
+    """Drop a catalog entry, with the raw lines behind a text table. For an external table the files stay where they are."""
+    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType == "VIEW":
+        spark.sql(f"DROP VIEW {_quote(table)}")
+        table = f"{table}_lines"
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
 
 
