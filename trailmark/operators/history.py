@@ -2,8 +2,8 @@
 
 A plain ``Window.partitionBy(user)`` sends each user's whole history to one task, which fails
 when one crawler owns a large share of all clicks. These operators split every user's time line
-into chunks (one UTC day by default), compute within each (user, chunk), and correct the result
-with a prefix over the per-chunk summaries: one row per user-day, not one per click.
+into chunks (one UTC day by default, less where a day has very many clicks), compute within each (user, chunk), and correct the result
+with a prefix over the per-chunk summaries: one row per chunk, not one per click.
 """
 
 from __future__ import annotations
@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.time import epoch_seconds
+from trailmark.operators.chunks import with_chunks
 from trailmark.operators.sessions import DAY_SECONDS
 
 
 def _chunked(df: DataFrame, user: str, ts: str, chunk_seconds: int) -> DataFrame:
     sec = epoch_seconds(ts, df.schema[ts].dataType)
-    return (df.where(F.col(user).isNotNull() & F.col(ts).isNotNull())
-            .withColumn("_chunk", F.floor(sec / F.lit(chunk_seconds)).cast("long")))
+    clicks = df.where(F.col(user).isNotNull() & F.col(ts).isNotNull()).withColumn("_sec", sec)
+    return with_chunks(clicks, user, "_sec", chunk_seconds).drop("_sec")
 
 
 def _chunk_prefix(chunked: DataFrame, user: str, ts: str, order_by: Sequence[str] = (),

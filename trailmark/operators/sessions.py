@@ -10,7 +10,8 @@ it stays and 0 when it opens a session.
 The cap makes the rule sequential (where one session is cut decides where the next one is cut),
 so neither ``session_window`` nor a fixed window frame can express it. Sending each user's whole
 history to one task would not scale either: one crawler can own a third of all clicks. The plan
-therefore splits every user's history into chunks of ``chunk_seconds`` (one UTC day by default):
+therefore splits every user's history into chunks of ``chunk_seconds`` (one UTC day by default), and days
+with very many clicks further (see ``trailmark.operators.chunks``):
 
 1. **Summaries.** The click seconds alone (a narrow projection) are hash-partitioned by
    (user, chunk), sorted, and summarized by a vectorized ``mapInArrow`` step that streams the
@@ -28,7 +29,7 @@ therefore splits every user's history into chunks of ``chunk_seconds`` (one UTC
    running sum of session openings gives the index.
 
 The full click rows are shuffled once and sorted once (by user and chunk, then time, for step
-3); step 1 shuffles three narrow columns and step 2 one row per chunk. No step holds more than one user-day of
+3); step 1 shuffles three narrow columns and step 2 one row per chunk. No step holds more than one chunk of
 clicks.
 
 Clicks with equal time keep the order of the tie-break columns; rows equal in time and tie-break
@@ -47,6 +48,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from trailmark.functions.time import epoch_seconds
+from trailmark.operators.chunks import with_chunks
 
 DAY_SECONDS = 86_400
 
@@ -447,8 +449,17 @@ def sessionize(
     Rows with a null user or time are dropped; all other columns are kept unchanged. ``order_by``
     names the tie-break columns for clicks with equal time.
     """
-    return sessionize_with_states(df, user, ts, order_by, rule, session_col, active_col,
-                                  start_col, chunk_seconds)[0]
+    added = {session_col, active_col, start_col} - {None}
+    df = df.drop(*[c for c in df.columns if c in added])
+    clicks = with_chunks(_prepare(df, user, ts, chunk_seconds), user, "_sec", chunk_seconds)
+    return _sessions_and_states(clicks, df.columns, user, ts, order_by, rule, session_col, active_col, start_col)[0]
+
+
+def _sessions_and_states(clicks: DataFrame, columns: Sequence[str], user: str, ts: str, order_by: Sequence[str],
+                         rule: SessionRule, session_col: str, active_col: str | None,
+                         start_col: str | None) -> tuple[DataFrame, DataFrame]:
+    states = _chain(_summaries(clicks.select(user, "_chunk", "_sec"), user, rule), user, rule)
+    return _assign(clicks, states, columns, user, ts, order_by, rule, session_col, active_col, start_col), states
 
 
 def sessionize_with_states(
@@ -468,9 +479,8 @@ def sessionize_with_states(
     added = {session_col, active_col, start_col} - {None}
     df = df.drop(*[c for c in df.columns if c in added])
     clicks = _prepare(df, user, ts, chunk_seconds)
-    states = _chain(_summaries(clicks.select(user, "_chunk", "_sec"), user, rule), user, rule)
-    sessions = _assign(clicks, states, df.columns, user, ts, order_by, rule, session_col,
-                       active_col, start_col)
+    sessions, states = _sessions_and_states(clicks, df.columns, user, ts, order_by, rule, session_col, active_col,
+                                            start_col)
     return sessions, _public_states(states, user)
 
 
