@@ -42,7 +42,7 @@ def test_held_out_accuracy_and_spans(spark):
                 found[rng.randrange(len(found))] = rng.choice(rude) + rng.choice(["", "en", "s!"])
         rows.append((k, " ".join(found), int(toxic)))
     labelled = spark.createDataFrame(rows[:400], "doc_id long, text string, toxic int")
-    model = fit(*training_sample(labelled, TrainingLimits()))
+    model = fit(*training_sample(labelled, labelled, TrainingLimits()))
     odd = [(1000, None, 0), (1001, "", 0), (1002, "\n", 0), (1003, "mon " * 5000 + "Grobblix snarkwort", 1)]
     df = spark.createDataFrame([(*r, "kept") for r in rows[400:] + odd + [rows[401]]], "doc_id long, text string, score int, other string")
     found = score_toxicity(df, model).collect()
@@ -55,5 +55,16 @@ def test_held_out_accuracy_and_spans(spark):
     assert score_toxicity(df.limit(0), model).count() == 0
 
 
+def test_sample_is_bounded_and_holds_each_text_once(spark):
+    rows = [(k, f"text {k}", k % 3 == 0) for k in range(60)] + [(0, "text 0", True), (1, "x" * 200, False), (61, None, True), (None, "y", True)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, toxic boolean")
+    labels = df.select("doc_id", "toxic").distinct()
+    texts, found = training_sample(df.drop("toxic"), labels, TrainingLimits(documents_per_class=7, max_characters=100))
+    assert found == [0] * 7 + [1] * 7 and len(set(texts)) == 14
+    assert all((int(t.split()[1]) % 3 == 0) == bool(y) for t, y in zip(texts, found))
+    texts, found = training_sample(df.drop("toxic"), labels, TrainingLimits(max_characters=100))
+    assert sorted(texts) == sorted({f"text {k}" for k in range(60)})
+
+
 def test_one_class_only():
     assert fit([], []).weights == {} and fit(["a b"], [0]).weights == {}

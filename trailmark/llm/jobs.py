@@ -90,7 +90,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The toxicity of each document. A fifth of the documents are held out from training."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
     labels = read_table(spark, data_dir, "labels").where(~fold(5, 0)).select("doc_id", "toxic")
-    model = toxicity.fit(*toxicity.training_sample(documents.join(labels, "doc_id"), toxicity.TrainingLimits()))
+    model = toxicity.fit(*toxicity.training_sample(documents, labels, toxicity.TrainingLimits()))
     return toxicity.score_toxicity(documents, model).select(
         "doc_id", fold(5, 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

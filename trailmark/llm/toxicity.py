@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trailmark.llm.text import with_fields
+from trailmark.llm.text import stored, with_fields
 
 #: Words to a chain; longer texts are several chains.
 CHAIN = 64
@@ -217,13 +217,22 @@ def toxic_spans(text: str, p: np.ndarray) -> list[tuple[int, int]]:
     return spans
 
 
-def training_sample(labelled: DataFrame, limits: TrainingLimits, key: str = "doc_id", text: str = "text",
-                    label: str = "toxic") -> tuple[list[str], list[int]]:
-    """Texts and labels of a bounded number of documents of each class, chosen by a hash of the key."""
-    usable = labelled.select(F.xxhash64(F.col(key)).alias("chance"), F.col(label).cast("int").alias("label"),
-                             F.col(text).alias("text")).where(F.length("text") <= limits.max_characters)
-    rows = [r for value in (0, 1) for r in usable.where(F.col("label") == value).orderBy("chance", "text")
-            .limit(limits.documents_per_class).collect()]
+def training_sample(documents: DataFrame, labels: DataFrame, limits: TrainingLimits, key: str = "doc_id",
+                    text: str = "text", label: str = "toxic") -> tuple[list[str], list[int]]:
+    """Texts and labels of a bounded number of documents of each class, chosen by a hash of the key.
+
+    The choice is made by keys and lengths; then only the chosen texts are read."""
+    version = F.xxhash64(text)
+    usable = (documents.where(F.length(text) <= limits.max_characters).select(F.col(key).alias("key"), version.alias("version"))
+              .join(labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("label")), "key").distinct())
+    first = [usable.where(F.col("label") == value).orderBy(F.xxhash64("key"), "version").limit(limits.documents_per_class)
+             for value in (0, 1)]
+    # Written by the executors: what is collected below is bounded by the limits.
+    chosen = F.broadcast(stored(first[0].unionByName(first[1]), "training_keys"))
+    rows = (documents.select(F.col(key).alias("key"), version.alias("version"), F.col(text).alias("text"))
+            .join(chosen, ["key", "version"]).dropDuplicates(["key", "version", "label"])
+            .select("label", F.xxhash64("key").alias("chance"), "text").collect())
+    rows = sorted(rows, key=lambda r: (r["label"], r["chance"], r["text"]))
     return [r["text"] for r in rows], [r["label"] for r in rows]
 
 
