@@ -10,7 +10,7 @@ import tiktoken
 
 from trailmark.llm import byte_bpe, token_counts
 from trailmark.llm.jobs import URL_RULES
-from trailmark.llm.quality_rules import QualityRules, judge_quality
+from trailmark.llm.quality_rules import QualityRules, clean_documents, judge_quality
 from trailmark.llm.url_filter import filter_urls
 
 ODD = [None, "", " ", "\n\n", "a", "aaa aaaa", "   x", "it's 12345,67!", "Éé ß 漢字 👍🏽", "\x00\x1c", "word " * 3000, "z" * 5000, "ab" * 4000]
@@ -132,3 +132,34 @@ def test_documents_with_many_shared_lines_count_each(spark):
     rows = judge_quality(spark.createDataFrame(docs, "doc_id long, text string, source string")).collect()
     assert {r.doc_id for r in rows if not r.kept} == set(range(102))
     assert all(r.n_boilerplate_words == 120 for r in rows if r.doc_id < 101)
+
+
+def test_own_lines_that_begin_like_shared_ones(spark):
+    rng = random.Random(8)
+    some = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    menu = ["Read more about our services", *[some(5) for _ in range(10)]]
+    docs = [(k, "\n".join([*menu, f"Read more about our {some(9)}"]), "a") for k in range(200)]
+    docs += [(k, "\n".join([*menu[:k - 300], some(80)]), "a") for k in range(300, 311)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string")
+    rows = {r.doc_id: r for r in judge_quality(df).collect()}
+    assert {k for k, r in rows.items() if not r.kept} == set(range(200))
+    # Documents per line by brute force: all of the menu is above the limit, and nothing else.
+    for k, text, _ in docs:
+        lines = text.split("\n")
+        often = [x for x in lines if sum(x in t.split("\n") for _, t, _ in docs) > 20]
+        assert rows[k].n_boilerplate_words == sum(len(x.split()) for x in often)
+
+
+def test_boilerplate_is_taken_out_of_kept_texts(spark):
+    rng = random.Random(9)
+    some = lambda n: " ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(n))
+    notice = "All rights reserved 2024, or else\t"
+    bodies = [f"{some(30)}\n\n{some(9)}" for _ in range(30)]
+    docs = [(k, f"{notice.upper() if k % 2 else notice}\n{t}", "a", 1, 7) for k, t in enumerate(bodies)]
+    docs += [(50, f"{notice}\n{some(40)}", "b", 1, 7), (None, f"{some(20)}\n{notice}", None, 1, 7), (51, None, "a", 1, 7), (52, "few words", "a", 1, 7)]
+    docs += [docs[0], docs[0], (60, f"{notice}\n{some(1)}", "a", 1, 7)]
+    df = spark.createDataFrame(docs, "doc_id long, text string, source string, kept int, n_chars int")
+    rows = clean_documents(df, length="n_chars").collect()
+    want = [(k, bodies[k], "a", 1, len(bodies[k])) for k in [0, 0, *range(30)]] + docs[30:32]
+    assert sorted(map(tuple, rows), key=str) == sorted(want, key=str)
+    assert clean_documents(df.limit(0)).columns == df.columns and clean_documents(df.limit(0)).count() == 0
