@@ -61,10 +61,20 @@ def test_funnel_needs_the_steps_in_order(spark, tmp_path):
     assert rows_of(visits.checkout_funnel(spark, folder)) == {(DAY, 6, 5, 3, 1): 1}
 
 
+def test_users_who_come_back(spark, tmp_path):
+    week = 7 * 24 * 60  # 1 March 2024 is a Friday
+    rows = [(1, "a", 0, "/"), (2, "a", 5, "/"), (3, "a", week, "/"), (4, "b", 3 * 24 * 60 - 1, "/"), (5, "b", 3 * week, "/"),
+            (6, "c", 3 * 24 * 60, "/"), (7, None, 0, "/"), (8, "d", None, "/")]
+    folder = save_feed(spark, tmp_path, rows + rows[:3])
+    first, second = dt.date(2024, 2, 26), dt.date(2024, 3, 4)
+    assert rows_of(visits.user_retention(spark, folder)) == {
+        (first, 0, 2, 2, 1.0): 1, (first, 1, 1, 2, 0.5): 1, (first, 3, 1, 2, 0.5): 1, (second, 0, 1, 1, 1.0): 1}
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("job, sql", [
     (visits.automated_users, visits.AUTOMATED_USERS_SQL), (visits.sessions_per_channel, visits.SESSIONS_PER_CHANNEL_SQL),
-    (visits.checkout_funnel, visits.CHECKOUT_FUNNEL_SQL)])
+    (visits.checkout_funnel, visits.CHECKOUT_FUNNEL_SQL), (visits.user_retention, visits.USER_RETENTION_SQL)])
 def test_jobs_equal_reference_sql(spark, scale, job, sql):
     db = duckdb.connect()
     db.execute("SET TimeZone = 'UTC'")

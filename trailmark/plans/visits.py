@@ -1,4 +1,4 @@
-"""Visit reports over the typed click feed: automated users, channels, and the way to the checkout.
+"""Visit reports over the typed click feed: automated users, channels, the way to the checkout, and return.
 
 Sessions follow the 30/120-minute rule of ``trailmark.operators.sessions``. Clicks are reduced to one
 row per session or per user and day before anything is joined, so a crawler's clicks never meet in
@@ -7,7 +7,7 @@ one task of a join.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trailmark.context import checkpoint_root, fresh_table, read_table
@@ -156,3 +156,35 @@ def checkout_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("sessions"), F.count("first_view").alias("viewed"),
                  F.count_if(F.col("last_cart") > F.col("first_view")).alias("carted"),
                  F.count("checked_out").alias("checked_out")))
+
+
+# --- returning users ------------------------------------------------------------------------
+
+USER_RETENTION_SQL = """
+WITH w AS (
+  SELECT DISTINCT user_id, CAST(date_trunc('week', timezone('UTC', click_ts)) AS DATE) AS week
+  FROM click_history
+  WHERE user_id IS NOT NULL AND CAST(timezone('UTC', click_ts) AS DATE) <> DATE '1970-01-01'),
+c AS (SELECT user_id, week, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM w),
+n AS (SELECT cohort_week, count(DISTINCT user_id) AS cohort_users FROM c GROUP BY 1)
+SELECT cohort_week, CAST((week - cohort_week) // 7 AS INTEGER) AS weeks_since, count(*)::BIGINT AS active_users,
+       cohort_users::BIGINT AS cohort_users, count(*) / cohort_users AS retention
+FROM c JOIN n USING (cohort_week) GROUP BY cohort_week, week, cohort_users"""
+
+
+def user_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of the users who first came in a week, how many come in each later week; weeks begin on Monday, UTC.
+
+    A user is reduced to the set of weeks with a click, so that the only wide step moves a few dates for
+    each user. Clicks dated 1970-01-01 come from clocks that were reset and don't count."""
+    feed = clicks(spark, data_dir).where("user_id IS NOT NULL")
+    day = utc_date("click_ts", feed.schema["click_ts"].dataType)
+    monday = F.date_sub(day, F.weekday(day))
+    weeks = (feed.where(day != F.lit("1970-01-01").cast("date")).groupBy("user_id")
+             .agg(F.collect_set(monday).alias("weeks")).select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week")))
+    since = F.floor(F.date_diff("week", "cohort_week") / 7).cast("int")
+    active = weeks.groupBy("cohort_week", since.alias("weeks_since")).agg(F.count(F.lit(1)).alias("active_users"))
+    # In their first week all users of a cohort are active.
+    whole = Window.partitionBy("cohort_week")
+    return (active.withColumn("cohort_users", F.max(F.when(F.col("weeks_since") == 0, F.col("active_users"))).over(whole))
+            .withColumn("retention", F.col("active_users") / F.col("cohort_users")))
