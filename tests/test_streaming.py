@@ -152,7 +152,8 @@ def test_a_topic_read_again_stores_nothing_twice(spark, tmp_path):
         q = ingest_identified_stream(read_landed_messages(spark, f"{tmp_path}/in/*"), sink, f"{tmp_path}/{checkpoint}", available_now=True)
         q.awaitTermination(120)
         assert q.exception() is None
-        rows = spark.read.schema(IDENTIFIED_DOCUMENT).json(f"{tmp_path}/sink").collect()
+        rows = sink.read(spark, IDENTIFIED_DOCUMENT, in_folders=True).collect()
+        assert all(r.document_id == f"{r.topic}/{r.msg_partition}/{r.msg_offset}/{r.element}" for r in rows)
         seen.append(sorted(r.document_id for r in rows))
         assert collections.Counter(canonical(json.loads(r.document)) for r in rows) == collections.Counter(canonical(d) for d in expected_docs())
     assert seen[0] == seen[1] == seen[2] and len(set(seen[0])) == len(seen[0])

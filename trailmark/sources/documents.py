@@ -83,8 +83,9 @@ class DocumentStore:
         new = df.join(stored.where(known).select(key), key, "left_anti")
         self._save(self._writer(new, "append").partitionBy(*place), self.path)
 
-    def read(self, spark: SparkSession, schema: StructType | str | None = None) -> DataFrame:
-        """The collection's documents, with a declared schema or one inferred from them.
+    def read(self, spark: SparkSession, schema: StructType | str | None = None, in_folders: bool = False) -> DataFrame:
+        """The collection's documents, with a declared schema or one inferred from them. ``in_folders`` is
+        for a collection that was filled with ``put``: the folders' columns are part of its documents.
 
         Stored documents may themselves hold a ``_corrupt_record`` field (a payload kept as
         text); for JSON the reader's own corrupt-record column is renamed so it cannot swallow it.
@@ -92,7 +93,7 @@ class DocumentStore:
         r = with_exact_names(spark).read.format(self.format).options(**self.options)
         if self.format == "json":
             r = r.option("columnNameOfCorruptRecord", UNREADABLE_DOCUMENT)
-        if self.path is not None:
+        if self.path is not None and not in_folders:
             r = r.option("recursiveFileLookup", "true")
         if schema is not None:
             r = r.schema(schema)
