@@ -14,8 +14,9 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until no link changes: every node hands its larger neighbours to its least
     neighbour, then its smaller ones. The graph turns into stars in a number of rounds that grows
-    with the logarithm of its size. Neighbours are only ever reduced to their least, so a node with
-    very many links is no burden. An empty table gives an empty one; loops and repeats are allowed."""
+    with the logarithm of its size. Neighbours are reduced to their least before they are sent,
+    but all links of a node are joined with that in one task, unless adaptive execution splits it. An
+    empty table gives an empty one; loops and repeats are allowed."""
     links = stored(links.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                    .distinct(), "links")
     before = None
