@@ -8,6 +8,7 @@ import re
 
 import numpy as np
 
+from trailmark.llm import fuzzy_lines
 from trailmark.llm.fuzzy_lines import RADIUS, dedup_lines, differences, edit_similarity, least_hashes, measured_lines, normal_words
 
 
@@ -53,8 +54,8 @@ def test_one_occurrence_of_alike_lines_stays(spark):
     got = dedup_lines(spark.createDataFrame(docs, "doc_id long, text string, n_removed_lines string")).collect()
     assert len(got) == len(docs)
     by_id = {r.doc_id: r for r in got}
-    assert by_id[100].text is None and by_id[101].text == "" and by_id[102].text == "Title\nTitle"
-    assert by_id[None].text == "Title\n" and by_id[None].n_removed_lines == 4
+    assert by_id[100].text is None and by_id[101].text == "" and by_id[102].text == ""
+    assert by_id[None].text == "" and by_id[None].n_removed_lines == 5
     assert by_id[0].text.count("\n") >= 2
     kept = [x for k in range(60) for x in by_id[k].text.split("\n") if len(x) > 10]
     plain = [re.sub(r"[^a-z]+", " ", x.lower()).split() for x in kept]
@@ -84,6 +85,49 @@ def test_near_copies_are_found_at_any_length(spark):
     assert len(left) < 600 + 0.03 * 600
 
 
+def test_families_of_similar_lines_lose_no_links(spark):
+    """Lines that differ from one pattern in 1 to 4 of 20 words, against a comparison of all pairs."""
+    rng = random.Random(6)
+    vocabulary = ["".join(rng.choices("abcdefghijklm", k=6)) for _ in range(5000)]
+    for changed in (1, 4):
+        pattern, lines = rng.choices(vocabulary, k=20), []
+        for _ in range(1200):
+            line = list(pattern)
+            for at in rng.sample(range(20), changed):
+                line[at] = rng.choice(vocabulary)
+            lines.append(line)
+        group, sets = np.arange(1200), [set(line) for line in lines]
+        for k, line in enumerate(lines):
+            for other in range(k):
+                if (group[other] != group[k] and len(sets[k] & sets[other]) >= 14
+                        and edit_similarity([*map(str.encode, line)], [*map(str.encode, lines[other])], 0.8)):
+                    group[group == group[other]] = group[k]
+        repeats = 1200 - len(set(group.tolist()))
+        docs = spark.createDataFrame([(k, " ".join(line)) for k, line in enumerate(lines)], "doc_id long, text string")
+        found = sum(r.n_removed_lines for r in dedup_lines(docs).collect())
+        assert repeats > 0 and 0.9 * repeats <= found <= repeats, (changed, found, repeats)
+
+
+def test_large_groups_are_dealt_out_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(fuzzy_lines, "PART", 50)
+    rng = random.Random(7)
+    pattern = [f"word{chr(97 + k)}" for k in range(20)]
+    docs = []
+    for k in range(700):
+        line = list(pattern)
+        line[rng.randrange(20)] = "".join(rng.choices("abcdefghijklm", k=8))
+        docs.append((k, " ".join(line)))
+    left = [r.doc_id for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect() if r.text]
+    assert left == [0]
+
+
+def test_short_lines_and_lines_without_spaces(spark):
+    chinese = "数据处理" * 12
+    docs = [(1, f"All rights reserved.\nTable 1\n{chinese}\n--- 7"), (2, f"ALL RIGHTS RESERVED. \nTable 2\n{chinese}\n--- 7")]
+    got = {r.doc_id: r.text for r in dedup_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert got == {1: docs[0][1], 2: "Table 2\n--- 7"}
+
+
 def test_lines_are_measured_alike_in_any_company():
     rng = random.Random(3)
     lines = ["", "one two", "It's 5 o'clock, don't  go!", "\tÉté À Łódź\x00 und ΣΑΣ", "x" * 3000, "a b " * 700, "b a " * 700]
@@ -91,11 +135,18 @@ def test_lines_are_measured_alike_in_any_company():
     texts = ["\n".join(rng.choices(lines, k=rng.randrange(1, 6))) for _ in range(100)] + ["", "\n\n"]
     want, got, known = [], [], {}
     for k, text in enumerate(texts):
-        want += [(k, no, tuple(w)) for no, line in enumerate(text.split("\n")) if len(w := normal_words(line)) >= 2]
-    together = list(zip(*(x.tolist() for x in measured_lines(texts, 2))))
+        want += [(k, no, w) for no, line in enumerate(text.split("\n")) if (w := tuple(normal_words(line)))]
+    together = measured_lines(texts, 2)
     for k, text in enumerate(texts):
-        got += [(k, *x[1:]) for x in zip(*(x.tolist() for x in measured_lines([text], 2)))]
-    assert got == together and [x[:2] for x in got] == [x[:2] for x in want]
-    for (_, _, words), (_, _, whole, fingerprint) in zip(want, got):
-        assert known.setdefault(words, (whole, fingerprint)) == (whole, fingerprint)
-    assert len({whole for whole, _ in known.values()}) == len(known)
+        of_text, *alone = measured_lines([text], 2)
+        got.append((of_text + k, *alone))
+    for a, b in zip(together, zip(*got)):
+        assert np.array_equal(a, np.concatenate(b))
+    of_text, number, whole, long, prints = (x.tolist() for x in together)
+    assert list(zip(of_text, number)) == [x[:2] for x in want]
+    prints = iter(prints)
+    for (_, _, words), code, is_long in zip(want, whole, long):
+        assert is_long or len(words) == 1
+        if is_long:
+            assert known.setdefault(words, (code, fingerprint := next(prints))) == (code, fingerprint)
+    assert len({code for code, _ in known.values()}) == len(known)

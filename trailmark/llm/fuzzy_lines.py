@@ -2,13 +2,12 @@
 
 Lines are normalised (case, ASCII digits and signs, and white space don't count) and equal ones reduced to
 one. Each distinct line gets a fingerprint of its words and several keys, of which lines with most words
-in common share some. Lines with a common key meet; those with close fingerprints are linked, and the two
-lines of a link are compared word by word. Links that hold make up connected groups, and of every group
-only the first occurrence, by document key and line number, is kept.
+in common share some. Lines with a common key meet, and chains of close fingerprints make up candidate
+groups. Then the lines of each group are fetched, once each, and compared word by word. Similar ones make up
+connected groups, and of each of these only the first occurrence, by document key and line number, is kept.
 
-Where many close lines meet, not all pairs are compared: a line is linked with a few others for each of
-its keys, with different ones each time. Texts are never shuffled to find the groups, only hashes; the
-lines to compare are fetched afterwards.
+The pairs that are passed on connect a group without listing all its pairs, so they never outnumber the lines.
+Short lines take part with exact copies only. Texts are never shuffled to find the groups, only hashes.
 """
 
 from __future__ import annotations
@@ -18,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,6 +27,8 @@ from trailmark.llm.text import stored
 NO_LETTERS = bytes(b if b > 127 or chr(b).isalpha() else 32 for b in range(256))
 #: Texts are hashed in pieces of about so many characters.
 PIECE = 1 << 17
+#: A line of more bytes is long even if it has few words, as in scripts that write no spaces.
+LONG = 60
 #: An odd number whose powers weigh the bytes of a word.
 BASE = 0x9E3779B97F4A7C15
 #: A table of up to so many hashes is sent to all executors; a larger one is joined by a shuffle.
@@ -39,8 +41,10 @@ PRINT = 3 + BANDS // 2
 #: Fingerprints of lines to compare differ in at most so many of their 64 places. With a fifth of the words
 #: replaced, 19 are expected.
 RADIUS = 28
-#: So often a line is linked among those that share one of its keys.
-LINKS = 3
+#: Groups of more lines are dealt out over several tasks.
+PART = 10_000
+#: In groups of up to so many lines, each pair is compared at once.
+FEW = 12
 
 
 def normal_words(line: str) -> list[bytes]:
@@ -107,24 +111,34 @@ def differences(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def measured_lines(texts: list[str], min_words: int) -> tuple[np.ndarray, ...]:
-    """The lines of at least ``min_words`` words in some texts: the number of the text and of the line in
-    it, the line's hash, and its fingerprint with its keys."""
+    """The lines with a word in some texts: the number of the text and of the line in it, the line's hash,
+    and whether it is long; then the fingerprints of the long ones, with their keys.
+
+    A line is long from ``min_words`` words or ``LONG`` bytes. The hash of a short one stands for the
+    whole line in lower case, digits and signs included, that of a long one for its words."""
     raw = "\n".join(texts).lower().encode()
     breaks = np.flatnonzero(np.frombuffer(raw, np.uint8) == 10)
     starts, hashes = word_hashes(raw.translate(NO_LETTERS))
     lengths = np.diff(np.searchsorted(starts, breaks), prepend=0, append=len(starts))
-    in_text = np.array([t.count("\n") + 1 for t in texts])
+    in_text = np.array([t.count("\n") + 1 for t in texts], np.int64)
     of_text = np.repeat(np.arange(len(texts)), in_text)
     number = np.arange(len(lengths)) - np.repeat(np.cumsum(in_text) - in_text, in_text)
-    chosen = lengths >= max(min_words, 1)
-    hashes, lengths = hashes[np.repeat(chosen, lengths)], lengths[chosen]
-    if not len(lengths):
-        return *(np.empty(0, np.int64),) * 3, np.empty((0, PRINT), np.int64)
-    first = np.cumsum(lengths) - lengths
-    place = (np.arange(len(hashes)) - np.repeat(first, lengths)).astype(np.uint64)
-    whole = np.add.reduceat(mixed(hashes + (place + np.uint64(1)) * np.uint64(BASE)), first)
-    keys, prints = least_hashes(hashes, lengths)
-    return of_text[chosen], number[chosen], whole.view(np.int64), np.column_stack([prints, keys])
+    long = (lengths > 0) & ((lengths >= min_words) | (np.diff(breaks, prepend=-1, append=len(raw)) > LONG))
+    whole = np.zeros(len(lengths), np.uint64)
+    short = np.flatnonzero((lengths > 0) & ~long)
+    if len(short):
+        lines = raw.split(b"\n")
+        whole[short] = [xxhash.xxh64_intdigest(lines[k].strip()) for k in short]
+    prints = np.empty((0, PRINT), np.int64)
+    if long.any():
+        hashes, words = hashes[np.repeat(long, lengths)], lengths[long]
+        first = np.cumsum(words) - words
+        place = (np.arange(len(hashes)) - np.repeat(first, words)).astype(np.uint64)
+        whole[long] = np.add.reduceat(mixed(hashes + (place + np.uint64(1)) * np.uint64(BASE)), first)
+        keys, prints = least_hashes(hashes, words)
+        prints = np.column_stack([prints, keys])
+    some = lengths > 0
+    return of_text[some], number[some], whole[some].view(np.int64), long[some], prints
 
 
 def edit_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
@@ -150,8 +164,8 @@ def edit_similarity(a: list[bytes], b: list[bytes], least: float) -> float:
 
 
 def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> DataFrame:
-    """A row for each line of at least ``min_words`` words: where it stands (``at``: key, version of the
-    text, and line number), its hash and fingerprint. Null keys come last."""
+    """A row for each line with a word: where it stands (``at``: key, version of the text, and line number),
+    its hash, and its fingerprint, which is empty for short lines. Null keys come last."""
 
     @F.arrow_udf("array<struct<no:int,hash:long,fingerprint:array<long>>>")
     def measured(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -164,9 +178,9 @@ def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> Data
                     of_text, *figures = measured_lines(group, min_words)
                     found.append((of_text + first, *figures))
                     group, size, first = [], 0, k + 1
-            of_text, number, whole, prints = map(np.concatenate, zip(*found)) if found else measured_lines([], 1)
+            of_text, number, whole, long, prints = map(np.concatenate, zip(*found)) if found else measured_lines([], 1)
             ends = np.searchsorted(of_text, np.arange(len(batch) + 1))
-            prints = pa.ListArray.from_arrays(pa.array(np.arange(len(prints) + 1) * PRINT, pa.int32()), pa.array(prints.ravel()))
+            prints = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(long)) * PRINT, pa.int32()), pa.array(prints.ravel()))
             lines = pa.StructArray.from_arrays([pa.array(number, pa.int32()), pa.array(whole), prints],
                                                names=["no", "hash", "fingerprint"])
             yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), lines)
@@ -176,81 +190,176 @@ def line_occurrences(df: DataFrame, key: str, text: str, min_words: int) -> Data
             .select(F.struct(F.col("key").isNull().alias("no_key"), "key", "version", "no").alias("at"), "hash", "fingerprint"))
 
 
+def in_parts(rows: DataFrame, group: str, sizes: DataFrame) -> DataFrame:
+    """``rows`` with large groups dealt out over several, so that no task gets more than two parts of one.
+
+    ``sizes`` has the groups of more than ``PART`` rows and their ``n_parts``. Each of their rows goes to one
+    new group for every part, and any two rows still meet in one of them."""
+    if not sizes.count():
+        return rows
+    part = F.pmod(F.xxhash64("hash"), F.col("n_parts"))
+    pair = F.struct(F.least(part, F.col("other")), F.greatest(part, F.col("other")))
+    split = (rows.join(F.broadcast(sizes), group, "left")
+             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.coalesce("n_parts", F.lit(1)) - 1))))
+    return split.withColumn(group, F.when(F.col("n_parts").isNull(), F.col(group)).otherwise(F.xxhash64(group, pair))).select(*rows.columns)
+
+
+def parts(rows: DataFrame, group: str, share: int = 1) -> DataFrame:
+    """The groups of more than ``PART`` rows and into how many parts they go, if ``rows`` are one in ``share``."""
+    return stored(rows.groupBy(group).agg(F.ceil(F.count("*") * share / PART).alias("n_parts")).where("n_parts > 1"), "large_groups")
+
+
 def close_pairs(rows: np.ndarray) -> np.ndarray:
-    """Pairs of hashes whose fingerprints are close, from rows of key, hash and fingerprint, sorted by key.
+    """Pairs of hashes that connect all lines with close fingerprints, from rows of key, hash and fingerprint,
+    sorted by key.
 
-    For each key, one line after the other is compared with those that are left. A line is left until it
-    was compared with all others or linked ``LINKS`` times, so that the pairs grow with the lines. The
-    order differs from key to key."""
+    In every group of one key, a line that was reached is compared with all that were not, and the close ones
+    are reached from it. So the pairs never outnumber the lines, yet lines that a chain of close ones
+    connects stay connected. All groups take their steps together."""
     key, code = rows[:, 0], rows[:, 1]
-    left = np.lexsort((mixed((code ^ key * 0x9E3779B1).view(np.uint64)), key))
-    linked, found = np.zeros(len(rows), np.int64), [np.empty((0, 2), np.int64)]
+    left, reached, found = np.arange(len(rows)), np.empty(0, np.int64), [np.empty((0, 2), np.int64)]
     while len(left):
         new = np.diff(key[left], prepend=~key[left[:1]]) != 0
-        leader = left[np.flatnonzero(new)[np.cumsum(new) - 1]]
-        close = ~new & (differences(rows[leader, 2:], rows[left, 2:]) <= RADIUS)
-        found.append(np.column_stack([code[leader[close]], code[left[close]]]))
-        linked[left[close]] += 1
-        left = left[~new & (linked[left] < LINKS)]
-    return np.sort(np.concatenate(found), axis=1)
-
-
-def close_lines(lines: DataFrame) -> DataFrame:
-    """Pairs (a, b) of hashes of lines that share a key and have close fingerprints."""
-    both = lines.select("hash", *[F.get("fingerprint", F.lit(k)).alias(f"part_{k}") for k in range(3)],
-                        F.explode(F.slice("fingerprint", 4, BANDS // 2)).alias("keys"))
-    dealt = both.select(F.explode(F.array(F.shiftrightunsigned("keys", 32), F.col("keys").bitwiseAND(F.lit(0xFFFFFFFF)))).alias("shared"),
-                        "hash", "part_0", "part_1", "part_2")
+        leader = left[new]
+        place = np.searchsorted(key[leader], key[reached])
+        open_still = key[leader[np.minimum(place, len(leader) - 1)]] == key[reached]
+        reached, place = reached[open_still], place[open_still]
+        leader[place[::-1]] = reached[::-1]
+        of_line = leader[np.cumsum(new) - 1]
+        close = (of_line != left) & (differences(rows[of_line, 2:], rows[left, 2:]) <= RADIUS)
+        found.append(np.column_stack([code[of_line[close]], code[left[close]]]))
+        reached = np.concatenate([reached[leader[place] != reached], left[close]])
+        left = left[~close & (of_line != left)]
+    return np.concatenate(found)
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by their first column, cut anew so that no group of equal values is divided."""
+    rest = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        column = batch.column(0).to_numpy()
+        end = int(np.searchsorted(column, column[-1]))
+        if end or (rest and rest[-1].column(0)[-1].as_py() != column[0]):
+            yield pa.Table.from_batches([*rest, batch.slice(0, end)])
+            rest = []
+        rest.append(batch.slice(end))
+    if rest:
+        yield pa.Table.from_batches(rest)
+
+
+def close_lines(lines: DataFrame, first: int, last: int) -> DataFrame:
+    """Pairs (a, b) of hashes that connect all lines with close fingerprints and a common key, for the
+    longs from ``first`` to ``last`` that hold the keys."""
+    def dealt(some: DataFrame) -> DataFrame:
+        both = some.select("hash", *[F.get("fingerprint", F.lit(k)).alias(f"part_{k}") for k in range(3)],
+                           F.explode(F.slice("fingerprint", 4 + first, last - first)).alias("keys"))
+        return both.select(F.explode(F.array(F.shiftrightunsigned("keys", 32), F.col("keys").bitwiseAND(F.lit(0xFFFFFFFF)))).alias("shared"),
+                           "hash", "part_0", "part_1", "part_2")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rest = np.empty((0, 5), np.int64)
-        for batch in batches:
-            rows = np.concatenate([rest, np.column_stack([c.to_numpy() for c in batch.columns])])
-            end = np.searchsorted(rows[:, 0], rows[-1, 0]) if len(rows) else 0  # the last key may go on in the next batch
-            yield within(rows[:end])
-            rest = rows[end:]
-        yield within(rest)
-
-    def within(rows: np.ndarray) -> pa.RecordBatch:
-        same = rows[1:, 0] == rows[:-1, 0]
-        pairs = close_pairs(rows[np.append(same, False) | np.append(False, same)] if len(rows) > 1 else rows[:0])
-        return pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
-
-    return dealt.repartition("shared").sortWithinPartitions("shared").mapInArrow(links, "a long, b long")
+        for table in whole_groups(batches):
+            shared = table.column(0).to_numpy()
+            same = shared[1:] == shared[:-1]
+            several = np.append(same, False) | np.append(False, same)
+            pairs = close_pairs(np.column_stack([c.to_numpy()[several] for c in table.columns]))
+            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+
+    # Which keys are large is estimated from the lines whose hash is divisible by 64; all lines are then dealt out.
+    large = parts(dealt(lines.where("hash % 64 = 0")), "shared", 64)
+    return in_parts(dealt(lines), "shared", large).repartition("shared").sortWithinPartitions("shared").mapInArrow(links, "a long, b long")
+
+
+def alike_groups(lines: list[list[bytes]], similarity: float) -> list[int]:
+    """For each line, the number of the first line that a chain of similar ones connects it with.
+
+    Lines that were reached are compared with all that were not. The words that two lines have in common
+    are counted for all lines at once; only pairs with enough of them are compared in order."""
+    group, left = list(range(len(lines))), np.arange(1, len(lines))
+    if len(lines) > FEW:
+        numbers: dict[tuple[bytes, int], int] = {}
+        ids = []
+        for line in lines:
+            seen: Counter = Counter()
+            for word in line:
+                ids.append(numbers.setdefault((word, seen[word]), len(numbers)))
+                seen[word] += 1
+        ids, lengths = np.array(ids), np.array([len(line) for line in lines])
+        ends, marked = np.cumsum(lengths), np.zeros(len(numbers), bool)
+        flat, sizes = ids[lengths[0]:], lengths[1:]
+    reached = [0]
+    while len(left):
+        if not reached:
+            reached.append(int(left[0]))
+            if len(lines) > FEW:
+                flat, sizes = flat[sizes[0]:], sizes[1:]
+            left = left[1:]
+            continue
+        one = reached.pop()
+        tried = np.ones(len(left), bool)
+        if len(lines) > FEW:
+            own = ids[ends[one] - lengths[one]:ends[one]]
+            marked[own] = True
+            common = np.add.reduceat(marked[flat], np.cumsum(sizes) - sizes, dtype=np.int64)
+            marked[own] = False
+            tried = 2 * common >= similarity * (sizes + lengths[one]) - 1e-9
+        joined = np.zeros(len(left), bool)
+        for k in np.flatnonzero(tried):
+            if edit_similarity(lines[one], lines[left[k]], similarity):
+                joined[k] = True
+                group[left[k]] = group[one]
+                reached.append(int(left[k]))
+        if joined.any():
+            if len(lines) > FEW:
+                flat, sizes = flat[np.repeat(~joined, sizes)], sizes[~joined]
+            left = left[~joined]
+    return group
 
 
 def similar_lines(df: DataFrame, lines: DataFrame, key: str, text: str, similarity: float) -> DataFrame:
-    """Links (a, b) between the hashes of similar lines; ``lines`` has a row for each distinct one, with
-    its first occurrence ``at``."""
-    pairs = stored(close_lines(lines).distinct(), "line_pairs")
-    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("hash")).distinct()
-                    .join(lines, "hash").select("hash", "at.key", "at.version", "at.no"), "lines_to_compare")
+    """(node, component) for the hashes of lines that have similar ones; ``lines`` has a row for each distinct
+    line, with its first occurrence ``at``."""
+    half = BANDS // 4  # the keys are dealt out in two turns, which halves the room for the shuffle
+    pairs = stored(close_lines(lines, 0, half), "line_pairs").unionByName(stored(close_lines(lines, half, 2 * half), "line_pairs"))
+    wanted = stored(connected_components(pairs).withColumnRenamed("node", "hash").join(lines, "hash")
+                    .select("hash", "component", "at.key", "at.version", "at.no"), "lines_to_compare")
+    large = parts(wanted, "component")
     small = wanted.count() <= BROADCAST_ROWS
     texts = df.select(F.col(key).alias("own_key"), F.xxhash64(text).alias("own_version"), F.col(text).alias("text"))
-    found = (texts.join(F.broadcast(wanted) if small else wanted,
-                        F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_version") == F.col("version")))
-             .select("hash", F.get(F.split("text", "\n"), F.col("no")).alias("line"))
-             .groupBy("hash").agg(F.min("line").alias("line")))
-    found = stored(found, "compared_lines")
-
-    @F.arrow_udf("boolean")
-    def alike(a: pa.Array, b: pa.Array) -> pa.Array:
-        return pa.array([edit_similarity(normal_words(x), normal_words(y), similarity) > 0 for x, y in zip(a.to_pylist(), b.to_pylist())], pa.bool_())
-
-    return (pairs.join(found.toDF("a", "line_a"), "a").join(found.toDF("b", "line_b"), "b")
-            .where(alike("line_a", "line_b")).select("a", "b"))
+    found = texts.join(F.broadcast(wanted) if small else wanted,
+                       F.col("own_key").eqNullSafe(F.col("key")) & (F.col("own_version") == F.col("version")))
+    found = found.select("component", "hash", F.get(F.split("text", "\n"), F.col("no")).alias("line"))
+
+    def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in whole_groups(batches):
+            groups, hashes = table.column(0).to_numpy(), table.column(1).to_numpy()
+            a, b = [], []
+            bounds = [*np.flatnonzero(np.diff(groups, prepend=~groups[:1]) != 0), len(groups)]
+            for start, end in zip(bounds, bounds[1:]):
+                own = hashes[start:end]
+                near = alike_groups([normal_words(x) for x in table.column(2).slice(start, end - start).to_pylist()], similarity)
+                a += own[near].tolist()
+                b += own.tolist()
+            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    links = in_parts(found, "component", large).repartition("component").sortWithinPartitions("component", "hash").mapInArrow(compared, "a long, b long")
+    if large.count():
+        return connected_components(links)
+    return links.select(F.col("b").alias("node"), F.col("a").alias("component"))
 
 
 def dedup_lines(df: DataFrame, key: str = "doc_id", text: str = "text", min_words: int = 5,
                 similarity: float = 0.8) -> DataFrame:
     """``df`` with the repeated lines taken out of its texts, and ``n_removed_lines``.
 
-    Lines of fewer than ``min_words`` words, such as headings and empty lines, always stay. Lines are
-    alike if their edit similarity is at least ``similarity``; below 0.8, fewer of them are found. All rows stay; a text may end up empty. Null texts stay null. Rows that are
+    Long lines, of at least ``min_words`` words or 60 bytes, are alike if their edit similarity is at least
+    ``similarity``; below 0.8, fewer of them are found. Shorter ones, such as headings and notices, are only alike
+    if they are equal but for case and outer white space. Lines without any letter always stay. All rows stay; a text may end up empty. Null texts stay null. Rows that are
     equal in key and text are one document. A column ``n_removed_lines`` is replaced."""
     seen = stored(line_occurrences(df, key, text, min_words), "line_occurrences")
     lines = stored(seen.groupBy("hash").agg(F.min("at").alias("at"), F.first("fingerprint").alias("fingerprint")), "distinct_lines")
-    groups = connected_components(similar_lines(df, lines, key, text, similarity)).withColumnRenamed("node", "hash")
+    groups = similar_lines(df, lines, key, text, similarity).withColumnRenamed("node", "hash")
     members = lines.join(groups, "hash", "left").withColumn("component", F.coalesce("component", "hash"))
     firsts = members.groupBy("component").agg(F.min("at").alias("first"))
     removed = (seen.join(members.select("hash", "component").join(firsts, "component").select("hash", "first"), "hash")
