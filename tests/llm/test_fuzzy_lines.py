@@ -7,9 +7,10 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 
 from trailmark.llm import fuzzy_lines
-from trailmark.llm.fuzzy_lines import RADIUS, dedup_lines, differences, edit_similarity, least_hashes, measured_lines, normal_words
+from trailmark.llm.fuzzy_lines import RADIUS, dedup_lines, differences, edit_similarity, least_hashes, measured_lines, normal_words, repeated_keys
 
 
 def test_edit_similarity_equals_longest_common_subsequence():
@@ -150,3 +151,17 @@ def test_lines_are_measured_alike_in_any_company():
         if is_long:
             assert known.setdefault(words, (code, fingerprint := next(prints))) == (code, fingerprint)
     assert len({code for code, _ in known.values()}) == len(known)
+
+
+def test_words_of_one_letter_leave_other_lines_alone():
+    # A letter's own hash is that of a small number, like the numbers that tell the lines of a text apart.
+    lines = [f"{a} {b} {a} {c}" for a in "abcdefghij" for b in "klmnop" for c in "qrst"]
+    alone = np.concatenate([measured_lines([line], 4)[4] for line in lines])
+    assert np.array_equal(measured_lines(["\n".join(lines)], 4)[4], alone)
+
+
+def test_only_keys_of_several_lines_go_on():
+    shared = [1, 2, 2, 3, 4, 4, 4, 5, 6, 6]
+    for size in range(1, 11):
+        batches = [pa.record_batch({"shared": shared[k:k + size], "hash": list(range(k, min(k + size, 10)))}) for k in range(0, 10, size)]
+        assert [x for b in repeated_keys(iter(batches)) for x in b.column("hash").to_pylist()] == [1, 2, 4, 5, 6, 8, 9]
