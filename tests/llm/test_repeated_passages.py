@@ -56,3 +56,19 @@ def test_repeated_rows_null_keys_and_clashing_names(spark):
                                "doc_id long, text string, kept string")
     assert sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated(df).collect()) == [(0, len(text)), (1, 0), (2, 0), (2, 0), (2, 0)]
     assert remove_repeated(df.limit(0)).count() == 0
+
+
+def test_common_phrases_alone_are_not_compared(spark, monkeypatch):
+    kept = {}
+
+    def stored(df, name):
+        kept[name] = df.persist()
+        return kept[name]
+
+    monkeypatch.setattr(repeated_passages, "stored", stored)
+    rng = random.Random(3)
+    some = lambda n: "".join(rng.choices("abcdefghijklmnopqrstuvwxyz ", k=n))
+    docs = [(k, some(40) + "on the other side of the river" + some(40)) for k in range(200)]
+    assert remove_repeated(spark.createDataFrame(docs, "doc_id long, text string")).where("n_removed > 0").count() == 0
+    compared = kept["sampled_passages"].selectExpr("coalesce(sum(windows), 0) AS n").first().n
+    assert compared < 200  # fewer than one window a text; all that hold an anchor in the phrase would be thousands
