@@ -117,6 +117,20 @@ def test_user_partitions_keep_exact_text(spark):
     assert "PartitionFilters" in plan or "partitionFilters" in plan.lower()
 
 
+def test_many_small_partitions_are_written_side_by_side(spark):
+    before = {key: spark.conf.get(key, None) for key in tables.MANY_FOLDERS}
+    table = f"t_{uuid.uuid4().hex[:8]}"
+    tables.create_partitioned_table(spark, table, "note STRING, user_id STRING", ["user_id"])
+    rows = spark.range(2000).selectExpr("sha2(string(id), 512) AS note", "concat('u', id % 40) AS user_id")
+    tables.append_partitioned(rows, table, ["user_id"])
+    assert spark.table(table).groupBy("user_id").count().where("count = 50").count() == 40
+    files = [f.removeprefix("file:") for f in spark.table(table).inputFiles()]
+    assert len({os.path.basename(f).split("-")[1] for f in files}) > 1  # the numbers of the tasks
+    folder = os.path.dirname("/" + files[0].lstrip("/"))
+    assert not [f for f in os.listdir(folder) if f.endswith(".crc")]
+    assert before == {key: spark.conf.get(key, None) for key in tables.MANY_FOLDERS}
+
+
 def test_parquet_write_refuses_existing_folder(spark):
     path = os.path.join(tempfile.mkdtemp(), "out")
     df = spark.range(3)
