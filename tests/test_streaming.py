@@ -4,6 +4,7 @@ corrupt payloads, and a restart from the checkpoint."""
 from __future__ import annotations
 
 import collections
+import glob
 import json
 import os
 import tempfile
@@ -13,7 +14,7 @@ from trailmark.sources.documents import DocumentStore
 from trailmark.sources.messages import MESSAGE_SCHEMA, read_landed_messages
 from trailmark.operators.documents import any_documents, document_json, document_text
 from trailmark.streaming.ingest import (IDENTIFIED_DOCUMENT, infer_documents, ingest_identified_stream,
-                                        ingest_json_stream, ingest_restaurant_stream)
+                                        ingest_json_stream, ingest_restaurant_stream, start)
 
 # Made-up message batches: shapes drift between batches, one batch has only null/blank payloads.
 BATCHES = [
@@ -172,3 +173,16 @@ def test_field_names_that_differ_only_in_case(spark, tmp_path):
     q.awaitTermination(120)
     assert q.exception() is None
     assert sorted((json.loads(r.doc) for r in document_json(sink.read(spark)).collect()), key=str) == sorted(docs, key=str)
+
+
+def test_batches_are_limited_by_size(spark, tmp_path):
+    """The number of batches doesn't depend on how many tasks have landed the files."""
+    for k in range(6):
+        land(spark, f"{tmp_path}/in", k, BATCHES[0], 2 * k)
+    file = max(os.path.getsize(f) for f in glob.glob(f"{tmp_path}/in/*/*.parquet"))
+    for limit, batches in ((1, 6), (3 * file, 2), (100 * file, 1)):
+        sizes = []
+        stream = read_landed_messages(spark, f"{tmp_path}/in/*", bytes_per_batch=limit)
+        q = start(stream, lambda batch, _: sizes.append(batch.count()), f"{tmp_path}/checkpoint-{limit}", None, True, None)
+        q.awaitTermination(120)
+        assert q.exception() is None and sum(sizes) == 12 and len(sizes) == batches

@@ -29,7 +29,10 @@ def read_kafka_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
 
 
 def read_landed_messages(spark: SparkSession, path: str, files_per_batch: int = 1,
-                         fmt: str = "parquet") -> DataFrame:
-    """Stream message files landed in ``path``, oldest first, ``files_per_batch`` per batch."""
-    return (spark.readStream.format(fmt).schema(MESSAGE_SCHEMA)
-            .option("maxFilesPerTrigger", files_per_batch).load(path))
+                         fmt: str = "parquet", bytes_per_batch: int | None = None) -> DataFrame:
+    """Stream message files landed in ``path``, oldest first, ``files_per_batch`` per batch.
+
+    With ``bytes_per_batch``, a batch takes files up to that size in all, and at least one. Each batch has a
+    fixed cost, so this is the limit to set where many tasks land their files side by side."""
+    limit = ("maxFilesPerTrigger", files_per_batch) if bytes_per_batch is None else ("maxBytesPerTrigger", bytes_per_batch)
+    return spark.readStream.format(fmt).schema(MESSAGE_SCHEMA).option(*limit).load(path)
