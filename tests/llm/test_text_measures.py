@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -92,6 +93,15 @@ def test_byte_bpe(spark, texts, monkeypatch):
     assert [(r.token_ids, r.decoded) for r in apart] == [(r.token_ids, r.decoded) for r in rows]
 
 
+def test_token_ids_are_handed_on_in_small_batches():
+    ranks = byte_bpe.read_ranks()
+    texts = pa.array([f"{k} words " * 100 for k in range(3000)])
+    batches = list(byte_bpe.encode_texts([texts, texts.slice(0, 0)], ranks))
+    longest = max(len(ids) for batch in batches for ids in batch)
+    assert sum(map(len, batches)) == len(texts) and len(batches) > 1
+    assert max(len(batch.values) for batch in batches) < byte_bpe.PIECE + longest
+
+
 def test_quality_figures(spark, texts):
     for r in judge_quality(spark.createDataFrame([(t, None, 5) for t in texts], "text string, source string, kept int")).collect():
         t = r.text or ""
