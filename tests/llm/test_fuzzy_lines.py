@@ -165,3 +165,9 @@ def test_only_keys_of_several_lines_go_on():
     for size in range(1, 11):
         batches = [pa.record_batch({"shared": shared[k:k + size], "hash": list(range(k, min(k + size, 10)))}) for k in range(0, 10, size)]
         assert [x for b in repeated_keys(iter(batches)) for x in b.column("hash").to_pylist()] == [1, 2, 4, 5, 6, 8, 9]
+
+
+def test_a_very_long_word_leaves_the_hashes_of_others_alone():
+    text = b"ab " * (fuzzy_lines.PIECE // 3) + b"x" * (2 * fuzzy_lines.PIECE) + b" ab"
+    starts, hashes = fuzzy_lines.word_hashes(text)
+    assert len(starts) == fuzzy_lines.PIECE // 3 + 2 and hashes[-1] == hashes[0] == fuzzy_lines.word_hashes(b"ab")[1][0]
